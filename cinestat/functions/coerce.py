@@ -86,7 +86,7 @@ def coerce_date(
 ) -> Column:
     """Text to date: a real calendar date in the given layout and range, else NULL."""
     c = null_tokens(c)
-    parsed = F.when(c.rlike(pattern), F.try_to_date(c, F.lit(fmt)))
+    parsed = F.when(c.rlike(pattern), F.try_to_date(c, fmt))
     return F.when(parsed.between(F.lit(earliest).cast("date"), F.lit(latest).cast("date")), parsed)
 
 

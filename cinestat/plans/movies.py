@@ -68,12 +68,13 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"input lacks columns: {', '.join(absent)}")
 
 
-def type_export(raw: DataFrame) -> DataFrame:
+def type_export(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the 23 text fields of an export by header name into the base schema.
 
     Missing-value markers become NULL in every column; numbers, flags and dates are read
-    leniently (see ``cinestat.functions.coerce``); extra columns are dropped; an absent
-    column is an error. One output row per input row.
+    leniently (see ``cinestat.functions.coerce``); extra columns are dropped, except those
+    named in ``keep``, which lead the output unchanged; an absent column is an error. One
+    output row per input row.
     """
     require_columns(raw, MOVIE_COLUMNS)
     typed = []
@@ -91,14 +92,14 @@ def type_export(raw: DataFrame) -> DataFrame:
         else:
             expr = null_tokens(c)
         typed.append(expr.alias(c))
-    return conform_schema(raw.select(*typed))
+    return conform_schema(raw.select(*keep, *typed), MOVIE_SCHEMA, keep)
 
 
-def conform_schema(df: DataFrame, schema: T.StructType = MOVIE_SCHEMA) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType = MOVIE_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
     """Fit rows to a schema by column name: cast each field, drop extras, enforce required fields.
 
-    An absent column raises a ValueError; a NULL in a required field fails the job when the
-    row is computed.
+    Columns named in ``keep`` lead the output unchanged. An absent column raises a
+    ValueError; a NULL in a required field fails the job when the row is computed.
     """
     require_columns(df, schema.fieldNames())
     cols = []
@@ -109,7 +110,7 @@ def conform_schema(df: DataFrame, schema: T.StructType = MOVIE_SCHEMA) -> DataFr
         if not f.nullable:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {f.name}"))).otherwise(c)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*keep, *cols)
 
 
 # ---------------------------------------------------------------------------------------------

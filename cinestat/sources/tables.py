@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+REQUIRED_PROPERTY = "required_columns"
+
+
 def parquet_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write rows as a Parquet snapshot folder that replaces the previous snapshot."""
     writer = df.write.mode("overwrite")
@@ -34,17 +37,33 @@ def ensure_table(
         f"`{f.name}` {_ddl_type(f.dataType)}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields
     )
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({columns}) USING {fmt}{where}")
+    # File-based tables do not keep NOT NULL, so required columns are also recorded as a
+    # table property; conform_schema enforces them on every load.
+    required = ",".join(f.name for f in schema.fields if not f.nullable)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({columns}) USING {fmt}{where} "
+        f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}')"
+    )
 
 
 def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def required_columns(spark: SparkSession, name: str) -> set[str]:
+    """Columns declared required when the table was created."""
+    props = spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").collect()
+    value = next((r["value"] for r in props if r["key"] == REQUIRED_PROPERTY), "")
+    return {c for c in value.split(",") if c}
+
+
 def table_schema(spark: SparkSession, name: str) -> DataFrame:
     """One row per column of a table: position, column_name, data_type, required."""
     fields = spark.table(_quoted(name)).schema.fields
-    rows = [(i + 1, f.name, _ddl_type(f.dataType), not f.nullable) for i, f in enumerate(fields)]
+    required = required_columns(spark, name)
+    rows = [
+        (i + 1, f.name, _ddl_type(f.dataType), (not f.nullable) or f.name in required) for i, f in enumerate(fields)
+    ]
     return spark.createDataFrame(
         rows, "position int, column_name string, data_type string, required boolean"
     )
