@@ -50,23 +50,25 @@ def _key(row: tuple) -> tuple:
     return tuple(out)
 
 
-def _close(a, b, rel: float) -> bool:
+def _close(a, b, rel: float, abs_: float = 1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     return a == b
 
 
-def assert_rows_match(got: Iterable[tuple], expected: Iterable[tuple], rel: float = 1e-9) -> None:
-    """Assert two row multisets are equal, floats within a relative tolerance."""
+def assert_rows_match(
+    got: Iterable[tuple], expected: Iterable[tuple], rel: float = 1e-9, abs_: float = 1e-9
+) -> None:
+    """Assert two row multisets are equal, floats within a relative or absolute tolerance."""
     g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
     e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(g) == len(e), f"row counts differ: got {len(g)}, expected {len(e)}"
     for i, (a, b) in enumerate(zip(g, e)):
-        assert len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)), f"row {i}: got {a}, expected {b}"
+        assert len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b)), f"row {i}: got {a}, expected {b}"
 
 
 def assert_frame_matches_sql(df: DataFrame, data_dir: str, sql: str, rel: float = 1e-9) -> None:
