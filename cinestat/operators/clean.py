@@ -128,7 +128,11 @@ def measure_stats(
 
 
 def stats_scalar(stats: DataFrame) -> Column:
-    """The one-row statistics as a struct-valued scalar subquery for use in row expressions."""
+    """The one-row statistics as a struct-valued scalar subquery for use in row expressions.
+
+    Attach it once as a column and read its fields from that column: each direct use adds
+    another subquery expression to the plan, which slows planning.
+    """
     return stats.select(F.struct(*stats.columns).alias("stats")).scalar()
 
 
@@ -138,8 +142,10 @@ def impute_mean(df: DataFrame, cols: Sequence[str] = MEASURE_COLUMNS, stats: Col
     Column types do not change. A column whose mean is NULL (no values) keeps its NULLs.
     """
     if stats is None:
-        stats = stats_scalar(measure_stats(df, cols, screened=()))
-    return df.withColumns({c: F.coalesce(F.col(c), stats.getField(f"fill_{c}").cast(df.schema[c].dataType)) for c in cols})
+        with_stats = df.withColumn("_fill", stats_scalar(measure_stats(df, cols, screened=())))
+        return impute_mean(with_stats, cols, F.col("_fill")).drop("_fill")
+    types = {c: df.schema[c].dataType for c in cols}
+    return df.withColumns({c: F.coalesce(F.col(c), stats.getField(f"fill_{c}").cast(types[c])) for c in cols})
 
 
 def sigma_filter(
@@ -154,7 +160,8 @@ def sigma_filter(
     no constraint.
     """
     if stats is None:
-        stats = stats_scalar(measure_stats(df, cols, screened=cols, sigma=sigma))
+        with_stats = df.withColumn("_bounds", stats_scalar(measure_stats(df, cols, screened=cols, sigma=sigma)))
+        return sigma_filter(with_stats, cols, sigma, F.col("_bounds")).drop("_bounds")
     keep = F.lit(True)
     for c in cols:
         lo, hi = stats.getField(f"lower_{c}"), stats.getField(f"upper_{c}")

@@ -56,16 +56,21 @@ def sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation, 3-sigma bounds and rows outside, per screened measure."""
     settings = DEFAULT_SETTINGS
     prepared = mv.prepared_movies(base_table(spark, data_dir), settings)
-    stats = stats_scalar(measure_stats(prepared, MEASURE_COLUMNS, SIGMA_COLUMNS, settings.sigma))
-    imputed = impute_mean(prepared, MEASURE_COLUMNS, stats)
+    with_stats = prepared.withColumn(
+        "_stats", stats_scalar(measure_stats(prepared, MEASURE_COLUMNS, SIGMA_COLUMNS, settings.sigma))
+    )
+    stats = F.col("_stats")
+    imputed = impute_mean(with_stats, MEASURE_COLUMNS, stats)
     outside = imputed.agg(
         *[
             F.count_if(
                 (F.col(c) < stats.getField(f"lower_{c}")) | (F.col(c) > stats.getField(f"upper_{c}"))
             ).alias(f"outside_{c}")
             for c in SIGMA_COLUMNS
-        ]
+        ],
+        F.first("_stats").alias("_stats"),
     )
+    stats = F.col("_stats")
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),

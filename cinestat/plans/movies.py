@@ -163,9 +163,11 @@ def clean_movies(
     """Impute and outlier-filter the prepared movies with statistics computed once."""
     prepared = prepared_movies(base, settings, deduped)
     stats = measure_stats(prepared, MEASURE_COLUMNS, SIGMA_COLUMNS, settings.sigma)
-    scalar = stats_scalar(stats)
-    imputed = impute_mean(prepared, MEASURE_COLUMNS, scalar)
-    screened = sigma_filter(imputed, SIGMA_COLUMNS, settings.sigma, scalar)
+    # The statistics enter the rows once, as one struct column, so the plan carries a single
+    # scalar subquery however many expressions read it.
+    with_stats = prepared.withColumn("_stats", stats_scalar(stats))
+    imputed = impute_mean(with_stats, MEASURE_COLUMNS, F.col("_stats"))
+    screened = sigma_filter(imputed, SIGMA_COLUMNS, settings.sigma, F.col("_stats")).drop("_stats")
     return CleanedMovies(screened, stats)
 
 
