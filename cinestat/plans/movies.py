@@ -158,10 +158,16 @@ class CleanedMovies:
 
 
 def clean_movies(
-    base: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS, deduped: bool = False
+    base: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS, deduped: bool = False, flags: bool = False
 ) -> CleanedMovies:
-    """Impute and outlier-filter the prepared movies with statistics computed once."""
+    """Impute and outlier-filter the prepared movies with statistics computed once.
+
+    With ``flags`` the movies carry ``imputed_<measure>`` columns telling which values were
+    filled in rather than read.
+    """
     prepared = prepared_movies(base, settings, deduped)
+    if flags:
+        prepared = prepared.withColumns({f"imputed_{c}": F.col(c).isNull() for c in MEASURE_COLUMNS})
     stats = measure_stats(prepared, MEASURE_COLUMNS, SIGMA_COLUMNS, settings.sigma)
     # The statistics enter the rows once, as one struct column, so the plan carries a single
     # scalar subquery however many expressions read it.

@@ -280,3 +280,20 @@ IMDB_ID_CONFLICTS_SQL = """
 SELECT imdb_id, list_sort(list(id)) AS ids, count(*) AS movies
 FROM (SELECT DISTINCT imdb_id, id FROM movie_loads WHERE imdb_id IS NOT NULL)
 GROUP BY imdb_id HAVING count(*) >= 2"""
+
+IMPUTED_SHARE_BY_GENRE_SQL = _with(
+    """SELECT genre, count(*) AS rows,
+       avg(CASE WHEN p.budget IS NULL THEN 1.0 ELSE 0.0 END) AS imputed_budget_share,
+       avg(CASE WHEN p.revenue IS NULL THEN 1.0 ELSE 0.0 END) AS imputed_revenue_share,
+       avg(CASE WHEN p.vote_average IS NULL THEN 1.0 ELSE 0.0 END) AS imputed_rating_share
+FROM clean c JOIN prepared p USING (id)
+GROUP BY genre"""
+)
+
+GENRE_TOKEN_VARIANTS_SQL = f"""
+SELECT variant_key, list_sort(list(genre)) AS spellings, CAST(sum(n) AS BIGINT) AS rows FROM (
+  SELECT regexp_replace(lower(genre), '[\\s\\x0B\u00a0\u2000-\u200a\u202f\u205f\u3000\u1680\u2028\u2029]+', '', 'g') AS variant_key,
+         genre, count(*) AS n
+  FROM (SELECT unnest({_GENRE_SPLIT}) AS genre FROM movie_loads WHERE genres IS NOT NULL)
+  GROUP BY ALL)
+GROUP BY variant_key HAVING count(*) > 1"""

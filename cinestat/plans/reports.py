@@ -325,3 +325,42 @@ def imdb_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = base_table(spark, data_dir).where(F.col("imdb_id").isNotNull()).select("imdb_id", "id").distinct()
     groups = pairs.groupBy("imdb_id").agg(F.array_sort(F.collect_list("id")).alias("ids"), F.count(F.lit(1)).alias("movies"))
     return groups.where(F.col("movies") >= 2)
+
+
+# ---------------------------------------------------------------------------------------------
+# Data-quality views of the reports
+
+
+def imputed_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: cleaned rows and the share whose budget, revenue or rating was filled in.
+
+    Shows how much of each published figure rests on imputed means rather than read values.
+    """
+    movies = mv.clean_movies(base_table(spark, data_dir), flags=True).movies
+    rows = movies.select(
+        F.explode(genre_tokens("genres")).alias("genre"), "imputed_budget", "imputed_revenue", "imputed_vote_average"
+    )
+    n = F.count(F.lit(1))
+    return rows.groupBy("genre").agg(
+        n.alias("rows"),
+        (F.count_if("imputed_budget") / n).alias("imputed_budget_share"),
+        (F.count_if("imputed_revenue") / n).alias("imputed_revenue_share"),
+        (F.count_if("imputed_vote_average") / n).alias("imputed_rating_share"),
+    )
+
+
+def genre_token_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre tokens of the base table that differ only by case or whitespace.
+
+    Each group is keyed by the token with case folded and all whitespace (including
+    no-break spaces) removed; only keys spelled in more than one way are listed, with the
+    spellings and the number of token rows.
+    """
+    base = base_table(spark, data_dir).where(F.col("genres").isNotNull())
+    tokens = base.select(F.explode(genre_tokens("genres")).alias("genre"))
+    keyed = tokens.withColumn("variant_key", F.regexp_replace(F.lower("genre"), "[\\s\\p{Z}]+", ""))
+    spellings = keyed.groupBy("variant_key", "genre").agg(F.count(F.lit(1)).alias("n"))
+    groups = spellings.groupBy("variant_key").agg(
+        F.array_sort(F.collect_list("genre")).alias("spellings"), F.sum("n").alias("rows")
+    )
+    return groups.where(F.size("spellings") > 1)

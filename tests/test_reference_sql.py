@@ -43,6 +43,8 @@ CASES = {
     "spoken_language_distribution": (reports.spoken_language_distribution, R.SPOKEN_LANGUAGE_DISTRIBUTION_SQL),
     "original_language_share": (reports.original_language_share, R.ORIGINAL_LANGUAGE_SHARE_SQL),
     "imdb_id_conflicts": (reports.imdb_id_conflicts, R.IMDB_ID_CONFLICTS_SQL),
+    "imputed_share_by_genre": (reports.imputed_share_by_genre, R.IMPUTED_SHARE_BY_GENRE_SQL),
+    "genre_token_variants": (reports.genre_token_variants, R.GENRE_TOKEN_VARIANTS_SQL),
 }
 
 
