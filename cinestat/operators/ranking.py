@@ -46,12 +46,14 @@ def nearest_rank_quantiles(
     and a running count inside each partition then yields every value's rank range. No
     task ever holds more than one range partition, whatever the size of a group.
 
-    Output: the group columns plus one column per entry of ``probabilities``.
+    Output: one row per group of ``df`` with one column per entry of ``probabilities``;
+    NULL values are ignored, and a group with no values gets NULL quantiles.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_count"))
-    ordered = cut_lineage(
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_count"))
+    materialised = cut_lineage(
         counts.repartitionByRange(*groups, value).withColumn("_part", F.spark_partition_id())
     )
+    ordered = materialised.where(F.col(value).isNotNull())
     blocks = ordered.groupBy(*groups, "_part").agg(F.sum("_count").alias("_block"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_block").over(before), F.lit(0)))
@@ -69,4 +71,5 @@ def nearest_rank_quantiles(
         target = F.greatest(F.ceil(F.lit(str(p)).cast("decimal(20,10)") * F.col("_n")), F.lit(1))
         hit = (F.col("_first") <= target) & (target <= F.col("_last"))
         picks.append(F.max(F.when(hit, F.col(value))).alias(name))
-    return ranked.groupBy(*groups).agg(*picks)
+    every_group = materialised.select(*groups).distinct()
+    return every_group.join(ranked.groupBy(*groups).agg(*picks), list(groups), "left")

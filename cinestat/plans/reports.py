@@ -112,13 +112,9 @@ def genre_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     def pick(measure: str, stat: str):
         return F.max(F.when(F.col("measure") == measure, F.col(stat))).alias(f"{stat}_{measure}")
 
-    genres = rows.select("genre").distinct()
-    wide = q.groupBy("genre").agg(
+    return q.groupBy("genre").agg(
         pick("budget", "median"), pick("budget", "p90"), pick("revenue", "median"), pick("revenue", "p90")
     )
-    return genres.join(wide, "genre", "left").select(
-        "genre", "median_budget", "p90_budget", "median_revenue", "p90_revenue"
-    )
 
 
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
