@@ -20,8 +20,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_genres(c: Column | str) -> Column:
-    """Lower-case the whole genres text and trim spaces (only U+0020) at both ends."""
+def normalize_text(c: Column | str) -> Column:
+    """Lower-case the whole text and trim spaces (only U+0020) at both ends."""
     return F.lower(F.trim(_col(c)))
 
 
@@ -32,7 +32,7 @@ def genre_tokens(c: Column | str) -> Column:
     comma yields an empty token, the empty string yields one empty token, and repeated
     tokens are kept.
     """
-    return F.split(normalize_genres(c), GENRE_SEPARATOR, -1)
+    return F.split(normalize_text(c), GENRE_SEPARATOR, -1)
 
 
 def name_list(c: Column | str) -> Column:

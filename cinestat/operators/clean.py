@@ -127,6 +127,23 @@ def measure_stats(
     )
 
 
+def sigma_bounds(df: DataFrame, cols: Sequence[str] = SIGMA_COLUMNS, sigma: float = 3.0) -> DataFrame:
+    """One row: mean, sample deviation and mean +- sigma deviations of each column.
+
+    Columns ``imputed_mean_c``, ``imputed_stddev_c``, ``lower_c`` and ``upper_c``; over
+    columns without NULLs these are the plain moments of the values.
+    """
+    stats = measure_stats(df, cols, screened=cols, sigma=sigma)
+    return stats.select(
+        *[F.col(f"{kind}_{c}") for c in cols for kind in ("imputed_mean", "imputed_stddev", "lower", "upper")]
+    )
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows, repeats included."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def stats_scalar(stats: DataFrame) -> Column:
     """The one-row statistics as a struct-valued scalar subquery for use in row expressions.
 

@@ -18,9 +18,14 @@ def value_range(df: DataFrame, col: str, low: float, high: float) -> DataFrame:
     return df.where(F.col(col).between(F.lit(low), F.lit(high)))
 
 
+def roi_range(df: DataFrame, low: float = -2.0, high: float = 20.0, col: str = "roi") -> DataFrame:
+    """Keep rows whose ROI lies in [low, high]; rows outside are dropped, not clamped."""
+    return value_range(df, col, low, high)
+
+
 def with_roi(df: DataFrame, low: float = -2.0, high: float = 20.0, into: str = "roi") -> DataFrame:
-    """Add the per-row ROI and keep rows with ``low <= roi <= high``; others are dropped, not clamped."""
-    return value_range(df.withColumn(into, roi()), into, low, high)
+    """Add the per-row ROI and keep rows with ``low <= roi <= high``."""
+    return roi_range(df.withColumn(into, roi()), low, high, into)
 
 
 def year_range(df: DataFrame, first: int, last: int, col: str = "year") -> DataFrame:
