@@ -297,3 +297,76 @@ SELECT variant_key, list_sort(list(genre)) AS spellings, CAST(sum(n) AS BIGINT)
   FROM (SELECT unnest({_GENRE_SPLIT}) AS genre FROM movie_loads WHERE genres IS NOT NULL)
   GROUP BY ALL)
 GROUP BY variant_key HAVING count(*) > 1"""
+
+LANDING_DUPLICATES_SQL = """
+SELECT file_name, count(DISTINCT landed_at) AS landings, count(*) AS recorded_rows,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at, count(DISTINCT body) AS bodies
+FROM catalog_files GROUP BY file_name"""
+
+_STANDARD = "[" + ", ".join(f"'{c}'" for c in (
+    "id", "title", "vote_average", "vote_count", "status", "release_date", "revenue", "runtime", "adult",
+    "backdrop_path", "budget", "homepage", "imdb_id", "original_language", "original_title", "overview",
+    "popularity", "poster_path", "tagline", "genres", "production_companies", "production_countries",
+    "spoken_languages",
+)) + "]"
+
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH firsts AS (
+  SELECT file_name, body FROM (
+    SELECT file_name, body, row_number() OVER (PARTITION BY file_name ORDER BY landed_at) AS rn FROM catalog_files
+  ) WHERE rn = 1
+), headers AS (
+  SELECT file_name, starts_with(body, chr(65279)) AS has_bom,
+         string_split(rtrim(split_part(ltrim(body, chr(65279)), chr(10), 1), chr(13)), ',') AS header
+  FROM firsts
+)
+SELECT file_name, has_bom,
+       list_sort(list_filter({_STANDARD}, lambda c: NOT list_contains(header, c))) AS missing_columns,
+       list_sort(list_distinct(list_filter(header, lambda c: NOT list_contains({_STANDARD}, c)))) AS extra_columns,
+       list_filter(header, lambda c: list_contains({_STANDARD}, c))
+         <> list_filter({_STANDARD}, lambda c: list_contains(header, c)) AS reordered
+FROM headers"""
+
+ENSURE_MOVIE_TABLE_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{name}', '{dtype}', {'true' if name == 'id' else 'false'})"
+    for i, (name, dtype) in enumerate([
+        ("id", "bigint"), ("title", "string"), ("vote_average", "double"), ("vote_count", "bigint"),
+        ("status", "string"), ("release_date", "date"), ("revenue", "bigint"), ("runtime", "bigint"),
+        ("adult", "boolean"), ("backdrop_path", "string"), ("budget", "bigint"), ("homepage", "string"),
+        ("imdb_id", "string"), ("original_language", "string"), ("original_title", "string"),
+        ("overview", "string"), ("popularity", "double"), ("poster_path", "string"), ("tagline", "string"),
+        ("genres", "string"), ("production_companies", "string"), ("production_countries", "string"),
+        ("spoken_languages", "string"),
+    ])
+) + ") AS t(position, column_name, data_type, required)"
+
+INGEST_ROW_COUNT_SQL = """
+SELECT (SELECT count(*) FROM movie_rows) AS rows_read, (SELECT count(*) FROM movie_rows) AS rows_appended,
+       (SELECT count(*) FROM movie_loads) + (SELECT count(*) FROM movie_rows) AS base_rows"""
+
+_MARKERS = ", ".join(
+    f"'{m}'" for m in ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                       "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+)
+
+PARTITIONED_SNAPSHOT_BY_YEAR_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS release_year, count(*) AS rows FROM (
+  SELECT CASE WHEN release_date IS NOT NULL AND release_date NOT IN ({_MARKERS})
+               AND regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+               AND TRY_CAST(release_date AS DATE) BETWEEN DATE '1677-09-22' AND DATE '2262-04-11'
+              THEN TRY_CAST(release_date AS DATE) END AS d
+  FROM movie_rows)
+GROUP BY ALL"""
+
+STREAM_LATE_FILE_QUARANTINE_SQL = """
+WITH firsts AS (
+  SELECT file_name, min(landed_at) AS landed_at FROM catalog_files GROUP BY file_name
+), days AS (
+  SELECT file_name, landed_at, strptime(regexp_extract(file_name, '_([0-9]{8})_', 1), '%Y%m%d')::DATE AS export_day
+  FROM firsts
+)
+SELECT a.file_name, a.export_day, a.landed_at,
+       CASE WHEN max(b.export_day) IS NOT NULL AND a.export_day < max(b.export_day) - INTERVAL 3 DAY
+            THEN 'late' ELSE 'accepted' END AS status
+FROM days a LEFT JOIN days b ON b.landed_at < a.landed_at
+GROUP BY a.file_name, a.export_day, a.landed_at"""
