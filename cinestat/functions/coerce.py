@@ -7,7 +7,6 @@ unreadable input falls back to the documented default instead of raising.
 
 from __future__ import annotations
 
-from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,25 +24,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_MARKER_ARRAYS: dict[tuple[int, tuple[str, ...]], Column] = {}
-
-
-def _marker_array(markers: tuple[str, ...]) -> Column:
-    """The markers (and the empty string) as one literal array, built once per Spark context.
+def is_missing(c: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
+    """True when the text is NULL, empty, or one of the missing-value markers.
 
-    Typing 23 columns tests every field against the markers; sharing one literal keeps
-    plan construction from paying for the literals again in every column.
+    ``isin`` over literals is planned as a hash-set lookup, the fastest form per row.
     """
-    key = (id(SparkContext._active_spark_context), markers)
-    if key not in _MARKER_ARRAYS:
-        _MARKER_ARRAYS[key] = F.array(*[F.lit(m) for m in ("", *markers)])
-    return _MARKER_ARRAYS[key]
-
-
-def is_missing(c: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
-    """True when the text is NULL, empty, or one of the missing-value markers."""
     c = _col(c)
-    return c.isNull() | F.array_contains(_marker_array(markers), c)
+    return c.isNull() | c.isin("", *markers)
 
 
 def null_tokens(c: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
