@@ -131,7 +131,7 @@ class FileLoadLedger:
         ``before_commit`` runs after the records are written and before the commit, for
         callers that need to act (or stop) at that point.
         """
-        run = max(self._runs("ledger") + self._runs_any("records") + [0]) + 1
+        run = max(self._runs_any("ledger") + self._runs_any("records") + self._runs_any("staging") + [0]) + 1
         firsts = dedupe_by_key(
             files.select(*LANDING_COLUMNS), ["file_name"], [F.col("landed_at").asc()]
         ).join(self.ledger().select("file_name"), "file_name", "left_anti")

@@ -27,20 +27,23 @@ def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_files")
 
 
-def landed_records(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+def landed_records(spark: SparkSession, files: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
     """Records of every landing bound to the 23 export columns as text.
 
     Over-long records (more fields than the header) are rejected; short ones are padded
-    with NULL. Columns: file_name, landed_at and the 23 export columns.
+    with NULL. Columns: file_name, landed_at and the 23 export columns. ``folder`` receives
+    one CSV file per landing (see ``parse_landings``).
     """
-    records = parse_landings(spark, files, folder)
+    records = parse_landings(spark, files, folder, mode)
     kept = records.where(F.col("field_count") <= F.col("width"))
     return bind_columns(kept).select(*LANDING_COLUMNS, *MOVIE_COLUMNS)
 
 
-def typed_landed_records(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+def typed_landed_records(
+    spark: SparkSession, files: DataFrame, folder: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Landed records typed by the export rules: file_name, landed_at and the 23 typed columns."""
-    return mv.type_export(landed_records(spark, files, folder), keep=LANDING_COLUMNS)
+    return mv.type_export(landed_records(spark, files, folder, mode), keep=LANDING_COLUMNS)
 
 
 def parse_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:

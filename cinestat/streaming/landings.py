@@ -101,7 +101,8 @@ class LandingBatchProcessor:
             late.write.mode("overwrite").parquet(f"{store.path('quarantine')}/batch={batch_id}")
 
             files = landings.join(loaded.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-            typed = typed_landed_records(spark, files, f"{store.path('staging')}/batch={batch_id}")
+            staging = f"{store.path('staging')}/batch={batch_id}"
+            typed = typed_landed_records(spark, files, staging, mode="overwrite")
             typed.write.mode("overwrite").parquet(f"{store.path('records')}/batch={batch_id}")
             records = spark.read.parquet(f"{store.path('records')}/batch={batch_id}")
 
