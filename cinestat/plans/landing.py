@@ -71,7 +71,7 @@ def file_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files = catalog_files(spark, data_dir)
     records = parse_landings(spark, files, work_path(spark, "landed"))
     kept = F.col("field_count") <= F.col("width")
-    bound = bind_columns(records.withColumn("_kept", kept))
+    bound = bind_columns(records.withColumn("_kept", kept), ("id",))
     per_landing = bound.groupBy(*LANDING_COLUMNS).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("field_count") < F.col("width")).alias("short_records"),
