@@ -64,8 +64,8 @@ def test_coerce_date(spark):
 
 
 def test_genre_tokens(spark):
-    got = values(spark, genre_tokens, ["a , b,", "", "a,a", "Drama, Comedy", " X,\tY "])
-    assert got == [["a ", "b", ""], [""], ["a", "a"], ["drama", " comedy"], ["x", "y"]]
+    got = values(spark, genre_tokens, ["a , b,", "", "a,a", "Drama,\u00a0Comedy", " X,\tY "])
+    assert got == [["a ", "b", ""], [""], ["a", "a"], ["drama", "\u00a0comedy"], ["x", "y"]]
 
 
 def test_name_list_and_words(spark):
