@@ -48,3 +48,36 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
 def test_trend_over_all_years_sums_to_distribution(spark, data_root):
     rows = reports.report_consistency_check(spark, f"{data_root}/sf0.01").collect()
     assert rows and all(r["distribution_count"] == r["all_years_count"] >= r["window_count"] for r in rows)
+
+
+def _nodes(node):
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _nodes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        yield from _nodes(node.plan())
+    children = node.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def test_hot_key_sends_one_row_per_map_task(spark):
+    from pyspark.sql import functions as F
+
+    from cinestat.operators.clean import dedupe_by_key
+
+    # Made-up rows: every third row carries id 0, so one key holds a third of the data.
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("id"),
+        (F.col("id") % 97).alias("vote_count"),
+    ).repartition(6)
+    survivors = dedupe_by_key(rows, ["id"], ["vote_count"])
+    result = {r["id"]: r["vote_count"] for r in survivors.collect()}
+    assert len(result) == 20_001 and result[0] == 96
+    plan = survivors._jdf.queryExecution().executedPlan()
+    written = [
+        n.metrics().apply("shuffleRecordsWritten").value()
+        for n in _nodes(plan)
+        if n.nodeName() == "Exchange" and "hashpartitioning(id" in n.toString()
+    ]
+    assert written == [20_000 + 6]
