@@ -1,0 +1 @@
+"""Column expressions: lenient typing of export text and text handling."""

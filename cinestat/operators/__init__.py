@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, measures, summaries, ranking, graphs and similarity."""

@@ -1,0 +1 @@
+"""Sources and sinks: CSV exports, Parquet snapshots, catalog tables and landed export files."""
