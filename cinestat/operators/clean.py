@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinestat.functions.text import genre_tokens
 from cinestat.schema import MEASURE_COLUMNS, SIGMA_COLUMNS
@@ -61,17 +60,16 @@ def column_means(df: DataFrame, cols: Sequence[str] = MEASURE_COLUMNS) -> DataFr
     return df.agg(*[F.avg(c).alias(f"mean_{c}") for c in cols])
 
 
-def _is_integral(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+_INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
 
 
-def _fill_value(df: DataFrame, c: str) -> Column:
+def _fill_value(c: str, integral: bool) -> Column:
     """The imputation value: the mean, truncated toward zero for integer columns.
 
     For integers the sum is exact (decimal) and the quotient truncates, so no double
     rounding can move the fill across an integer.
     """
-    if _is_integral(df, c):
+    if integral:
         return F.expr(f"sum(cast(`{c}` as decimal(38,0))) div nullif(count(`{c}`), 0)")
     return F.avg(c)
 
@@ -91,12 +89,13 @@ def measure_stats(
     variance plus the fill value, by the parallel-variance combination of the present values
     with ``n - present`` copies of the fill, so imputed values never need a second pass.
     """
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in cols:
         aggs += [
             F.count(c).alias(f"present_{c}"),
             F.avg(c).alias(f"mean_{c}"),
-            _fill_value(df, c).alias(f"fill_{c}"),
+            _fill_value(c, types[c] in _INTEGRAL_TYPES).alias(f"fill_{c}"),
         ]
         if c in screened:
             aggs.append(F.var_pop(c).alias(f"var_{c}"))
@@ -105,26 +104,24 @@ def measure_stats(
     out = [F.col("n")]
     for c in cols:
         out += [F.col(f"present_{c}"), F.col(f"mean_{c}"), F.col(f"fill_{c}")]
+    n = F.col("n").cast("double")
     for c in screened:
-        n = F.col("n").cast("double")
         m = F.col(f"present_{c}").cast("double")
         mu = F.col(f"mean_{c}")
         f = F.col(f"fill_{c}").cast("double")
         v = F.col(f"var_{c}")
         mean_after = (m * mu + (n - m) * f) / n
         m2 = m * v + m * (mu - mean_after) * (mu - mean_after) + (n - m) * (f - mean_after) * (f - mean_after)
-        stddev = F.when(F.col("n") >= 2, F.sqrt(m2 / (n - 1)))
+        present = F.col(f"present_{c}") > 0
+        mean_c = F.when(present, mean_after)
+        stddev_c = F.when(present & (F.col("n") >= 2), F.sqrt(m2 / (n - 1)))
         out += [
-            F.when(F.col(f"present_{c}") > 0, mean_after).alias(f"imputed_mean_{c}"),
-            F.when(F.col(f"present_{c}") > 0, stddev).alias(f"imputed_stddev_{c}"),
+            mean_c.alias(f"imputed_mean_{c}"),
+            stddev_c.alias(f"imputed_stddev_{c}"),
+            (mean_c - F.lit(sigma) * stddev_c).alias(f"lower_{c}"),
+            (mean_c + F.lit(sigma) * stddev_c).alias(f"upper_{c}"),
         ]
-    bounded = raw.select(*out)
-    return bounded.withColumns(
-        {
-            **{f"lower_{c}": F.col(f"imputed_mean_{c}") - F.lit(sigma) * F.col(f"imputed_stddev_{c}") for c in screened},
-            **{f"upper_{c}": F.col(f"imputed_mean_{c}") + F.lit(sigma) * F.col(f"imputed_stddev_{c}") for c in screened},
-        }
-    )
+    return raw.select(*out)
 
 
 def sigma_bounds(df: DataFrame, cols: Sequence[str] = SIGMA_COLUMNS, sigma: float = 3.0) -> DataFrame:
