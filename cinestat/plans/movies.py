@@ -212,17 +212,21 @@ def publish_reports(
     targets: Mapping[str, str],
     locations: Mapping[str, str] | None = None,
     settings: CleaningSettings = DEFAULT_SETTINGS,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Replace each published report table and return the rows written per report.
 
     ``targets`` maps each of ``REPORT_NAMES`` to a table name; ``locations`` optionally
-    maps it to a storage path, which keeps the table external across overwrites. Any
-    failure propagates; the three overwrites are separate writes.
+    maps it to a storage path, which keeps the table external across overwrites. ``fmt``
+    and ``options`` go to the writer unchanged (for example a warehouse connector and its
+    options). Any failure propagates; the three overwrites are separate writes.
     """
     reports = genre_reports(clean_movie_genres(base, settings), settings)
     locations = locations or {}
     return {
-        name: table_overwrite(reports[name], targets[name], path=locations.get(name)) for name in REPORT_NAMES
+        name: table_overwrite(reports[name], targets[name], path=locations.get(name), fmt=fmt, **dict(options or {}))
+        for name in REPORT_NAMES
     }
 
 
@@ -266,6 +270,8 @@ def nightly_refresh(
     table_location: str | None = None,
     locations: Mapping[str, str] | None = None,
     settings: CleaningSettings = DEFAULT_SETTINGS,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Ingest the export into the base table, then publish the reports from the grown table.
 
@@ -274,4 +280,4 @@ def nightly_refresh(
     """
     ingest_movies(spark, raw, snapshot_path, table, table_location)
     base = spark.table(".".join(f"`{p}`" for p in table.split(".")))
-    return publish_reports(base, targets, locations, settings)
+    return publish_reports(base, targets, locations, settings, fmt, options)
