@@ -1,6 +1,6 @@
 """Command line: run the catalogue pipelines with spark-submit.
 
-    spark-submit --py-files cinestat.zip -m cinestat nightly \\
+    spark-submit --py-files cinestat.zip cinestat/__main__.py nightly \\
         --export 's3a://bucket/exports/2026/12/22/*.csv' \\
         --snapshot s3a://bucket/snapshots/movies --table movie.movie \\
         --table-location s3a://bucket/tables/movie --reports movie
