@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--table", required=True, help="base table name, e.g. movie.movie")
         p.add_argument("--table-location", help="storage path of the base table when it is created")
+        p.add_argument("--buckets", type=int, help="bucket a newly created base table by id into this many buckets")
         if name in ("ingest", "nightly"):
             p.add_argument("--export", required=True, nargs="+", help="CSV export files or globs")
             p.add_argument("--snapshot", required=True, help="Parquet snapshot folder to replace")
@@ -57,7 +58,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"cinestat-{args.command}").getOrCreate()
     if args.command == "ingest":
-        result = mv.ingest_movies(spark, csv_scan(spark, args.export), args.snapshot, args.table, args.table_location)
+        result = mv.ingest_movies(
+            spark, csv_scan(spark, args.export), args.snapshot, args.table, args.table_location, args.buckets
+        )
         print(json.dumps({"rows_read": result.rows_read, "rows_appended": result.rows_appended}))
     elif args.command == "publish":
         targets, locations = _targets(args)
@@ -75,6 +78,7 @@ def main(argv: list[str] | None = None) -> int:
             locations,
             fmt=args.format,
             options=_options(args.option),
+            buckets=args.buckets,
         )
         print(json.dumps(written))
     return 0

@@ -246,17 +246,19 @@ def ingest_movies(
     snapshot_path: str,
     table: str,
     table_location: str | None = None,
+    buckets: int | None = None,
 ) -> IngestResult:
     """Type an export, replace its Parquet snapshot and append it to the base table.
 
     The export is typed once into the snapshot; the append then reads the snapshot, so the
-    text is parsed a single time. The base table is created if absent and never altered.
+    text is parsed a single time. The base table is created if absent and never altered;
+    with ``buckets`` a new table is bucketed by id, so cleaning reads it without a shuffle.
     """
     observation = Observation("ingest")
     typed = type_export(raw).observe(observation, F.count(F.lit(1)).alias("rows"))
     parquet_snapshot(typed, snapshot_path)
     rows_read = int(observation.get["rows"])
-    ensure_table(spark, table, MOVIE_SCHEMA, table_location)
+    ensure_table(spark, table, MOVIE_SCHEMA, table_location, buckets=buckets)
     appended = table_append(spark.read.parquet(snapshot_path), table)
     return IngestResult(rows_read, appended)
 
@@ -272,12 +274,13 @@ def nightly_refresh(
     settings: CleaningSettings = DEFAULT_SETTINGS,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    buckets: int | None = None,
 ) -> dict[str, int]:
     """Ingest the export into the base table, then publish the reports from the grown table.
 
     Publishing starts only after the append has completed; any failure propagates, so a
     failed run reports no success.
     """
-    ingest_movies(spark, raw, snapshot_path, table, table_location)
+    ingest_movies(spark, raw, snapshot_path, table, table_location, buckets)
     base = spark.table(".".join(f"`{p}`" for p in table.split(".")))
     return publish_reports(base, targets, locations, settings, fmt, options)

@@ -28,8 +28,15 @@ def ensure_table(
     schema: T.StructType,
     location: str | None = None,
     fmt: str = "parquet",
+    buckets: int | None = None,
+    bucket_column: str = "id",
 ) -> None:
-    """Create the namespace and the table if absent; an existing table is never altered."""
+    """Create the namespace and the table if absent; an existing table is never altered.
+
+    With ``buckets`` the table is bucketed (and sorted) by ``bucket_column``: every append
+    places rows by key, so jobs that group or rank by that key read it already
+    partitioned and skip their shuffle.
+    """
     parts = name.split(".")
     if len(parts) > 1:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{'`.`'.join(parts[:-1])}`")
@@ -40,8 +47,11 @@ def ensure_table(
     # File-based tables do not keep NOT NULL, so required columns are also recorded as a
     # table property; conform_schema enforces them on every load.
     required = ",".join(f.name for f in schema.fields if not f.nullable)
+    clustered = (
+        f" CLUSTERED BY (`{bucket_column}`) SORTED BY (`{bucket_column}`) INTO {buckets} BUCKETS" if buckets else ""
+    )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({columns}) USING {fmt}{where} "
+        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({columns}) USING {fmt}{clustered}{where} "
         f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}')"
     )
 

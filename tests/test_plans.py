@@ -81,3 +81,26 @@ def test_hot_key_sends_one_row_per_map_task(spark):
         if n.nodeName() == "Exchange" and "hashpartitioning(id" in n.toString()
     ]
     assert written == [20_000 + 6]
+
+
+def test_bucketed_base_table_needs_no_dedupe_shuffle(spark, data_root, tmp_path):
+    from cinestat.operators.clean import dedupe_by_key
+    from cinestat.schema import MOVIE_SCHEMA, SURVIVOR_ORDER_HEAD
+    from cinestat.session import read_table
+    from cinestat.sources.tables import ensure_table, table_append
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucketed_db LOCATION '{tmp_path}/db'")
+    ensure_table(spark, "bucketed_db.movie", MOVIE_SCHEMA, f"{tmp_path}/movie", buckets=8)
+    loads = read_table(spark, f"{data_root}/odd", "movie_loads")
+    table_append(mv.conform_schema(loads), "bucketed_db.movie")
+    base = spark.table("bucketed_db.movie")
+    final, whole = executed_plan(S.genre_distribution(mv.clean_movie_genres(base)))
+    assert not re.search(r"Exchange hashpartitioning\(id", whole)
+    expected = S.genre_distribution(mv.clean_movie_genres(loads)).collect()
+    got = S.genre_distribution(mv.clean_movie_genres(base)).collect()
+    assert sorted((r["genre"], r["movie_count"], r["total_revenue"]) for r in got) == sorted(
+        (r["genre"], r["movie_count"], r["total_revenue"]) for r in expected
+    )
+    assert dedupe_by_key(base.select("id", *SURVIVOR_ORDER_HEAD), ["id"], SURVIVOR_ORDER_HEAD).count() == (
+        loads.select("id").distinct().count()
+    )
