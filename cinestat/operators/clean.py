@@ -63,17 +63,6 @@ def column_means(df: DataFrame, cols: Sequence[str] = MEASURE_COLUMNS) -> DataFr
 _INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
 
 
-def _fill_value(c: str, integral: bool) -> Column:
-    """The imputation value: the mean, truncated toward zero for integer columns.
-
-    For integers the sum is exact (decimal) and the quotient truncates, so no double
-    rounding can move the fill across an integer.
-    """
-    if integral:
-        return F.expr(f"sum(cast(`{c}` as decimal(38,0))) div nullif(count(`{c}`), 0)")
-    return F.avg(c)
-
-
 def measure_stats(
     df: DataFrame,
     cols: Sequence[str] = MEASURE_COLUMNS,
@@ -88,40 +77,40 @@ def measure_stats(
     after imputation. These follow from the pre-imputation count, mean and population
     variance plus the fill value, by the parallel-variance combination of the present values
     with ``n - present`` copies of the fill, so imputed values never need a second pass.
+
+    The expressions are written as SQL text: the many nested terms then cost one parse each
+    instead of one round trip per term while the plan is built.
     """
     types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = ["count(1) AS n"]
     for c in cols:
-        aggs += [
-            F.count(c).alias(f"present_{c}"),
-            F.avg(c).alias(f"mean_{c}"),
-            _fill_value(c, types[c] in _INTEGRAL_TYPES).alias(f"fill_{c}"),
-        ]
+        fill = (
+            f"sum(cast(`{c}` AS decimal(38,0))) div nullif(count(`{c}`), 0)"
+            if types[c] in _INTEGRAL_TYPES
+            else f"avg(`{c}`)"
+        )
+        aggs += [f"count(`{c}`) AS present_{c}", f"avg(`{c}`) AS mean_{c}", f"{fill} AS fill_{c}"]
         if c in screened:
-            aggs.append(F.var_pop(c).alias(f"var_{c}"))
-    raw = df.agg(*aggs)
+            aggs.append(f"var_pop(`{c}`) AS var_{c}")
+    raw = df.agg(*[F.expr(a) for a in aggs])
 
-    out = [F.col("n")]
-    for c in cols:
-        out += [F.col(f"present_{c}"), F.col(f"mean_{c}"), F.col(f"fill_{c}")]
-    n = F.col("n").cast("double")
+    out = ["n"] + [f"{kind}_{c}" for c in cols for kind in ("present", "mean", "fill")]
     for c in screened:
-        m = F.col(f"present_{c}").cast("double")
-        mu = F.col(f"mean_{c}")
-        f = F.col(f"fill_{c}").cast("double")
-        v = F.col(f"var_{c}")
-        mean_after = (m * mu + (n - m) * f) / n
-        m2 = m * v + m * (mu - mean_after) * (mu - mean_after) + (n - m) * (f - mean_after) * (f - mean_after)
-        present = F.col(f"present_{c}") > 0
-        mean_c = F.when(present, mean_after)
-        stddev_c = F.when(present & (F.col("n") >= 2), F.sqrt(m2 / (n - 1)))
+        m, f = f"cast(present_{c} AS double)", f"cast(fill_{c} AS double)"
+        mean_after = f"(({m} * mean_{c} + (n - {m}) * {f}) / n)"
+        m2 = (
+            f"({m} * var_{c} + {m} * (mean_{c} - {mean_after}) * (mean_{c} - {mean_after})"
+            f" + (n - {m}) * ({f} - {mean_after}) * ({f} - {mean_after}))"
+        )
+        mean_c = f"CASE WHEN present_{c} > 0 THEN {mean_after} END"
+        stddev_c = f"CASE WHEN present_{c} > 0 AND n >= 2 THEN sqrt({m2} / (n - 1)) END"
         out += [
-            mean_c.alias(f"imputed_mean_{c}"),
-            stddev_c.alias(f"imputed_stddev_{c}"),
-            (mean_c - F.lit(sigma) * stddev_c).alias(f"lower_{c}"),
-            (mean_c + F.lit(sigma) * stddev_c).alias(f"upper_{c}"),
+            f"{mean_c} AS imputed_mean_{c}",
+            f"{stddev_c} AS imputed_stddev_{c}",
+            f"({mean_c}) - {sigma!r} * ({stddev_c}) AS lower_{c}",
+            f"({mean_c}) + {sigma!r} * ({stddev_c}) AS upper_{c}",
         ]
-    return raw.select(*out)
+    return raw.selectExpr(*out)
 
 
 def sigma_bounds(df: DataFrame, cols: Sequence[str] = SIGMA_COLUMNS, sigma: float = 3.0) -> DataFrame:
