@@ -370,3 +370,93 @@ SELECT a.file_name, a.export_day, a.landed_at,
             THEN 'late' ELSE 'accepted' END AS status
 FROM days a LEFT JOIN days b ON b.landed_at < a.landed_at
 GROUP BY a.file_name, a.export_day, a.landed_at"""
+
+
+# The export typing rules over movie_rows, as one CTE named typed_export.
+_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+_PLAIN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_MARKERS}))"
+
+
+def _int(c: str, default: str) -> str:
+    return f"""coalesce(CASE WHEN {_missing(c)} THEN NULL
+        WHEN regexp_full_match({c}, '{_PLAIN}')
+          THEN coalesce(TRY_CAST(regexp_extract({c}, '^ *([+-]?[0-9]*)', 1) AS BIGINT),
+                        CASE WHEN regexp_full_match({c}, '^ *[+-]?\\..*') THEN 0 END)
+        WHEN regexp_full_match({c}, '{_NUMBER}') THEN TRY_CAST(trunc(TRY_CAST(trim({c}) AS DOUBLE)) AS BIGINT)
+        END, {default})"""
+
+
+def _float(c: str) -> str:
+    return f"""coalesce(CASE WHEN NOT {_missing(c)} AND regexp_full_match({c}, '{_NUMBER}')
+        THEN TRY_CAST(trim({c}) AS DOUBLE) END, 0.0)"""
+
+
+def _date(c: str) -> str:
+    return f"""CASE WHEN NOT {_missing(c)} AND regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+               AND TRY_CAST({c} AS DATE) BETWEEN DATE '1677-09-22' AND DATE '2262-04-11'
+              THEN TRY_CAST({c} AS DATE) END"""
+
+
+def _text(c: str) -> str:
+    return f"CASE WHEN {_missing(c)} THEN NULL ELSE {c} END"
+
+
+_TYPED_COLUMNS = {
+    "id": _int("id", "0"), "title": _text("title"), "vote_average": _float("vote_average"),
+    "vote_count": _int("vote_count", "0"), "status": _text("status"), "release_date": _date("release_date"),
+    "revenue": _int("revenue", "0"), "runtime": _int("runtime", "0"),
+    "adult": f"NOT coalesce(NOT {_missing('adult')} AND lower(adult) = 'false', false)",
+    "backdrop_path": _text("backdrop_path"), "budget": _int("budget", "NULL"), "homepage": _text("homepage"),
+    "imdb_id": _text("imdb_id"), "original_language": _text("original_language"),
+    "original_title": _text("original_title"), "overview": _text("overview"),
+    "popularity": _float("popularity"), "poster_path": _text("poster_path"), "tagline": _text("tagline"),
+    "genres": _text("genres"), "production_companies": _text("production_companies"),
+    "production_countries": _text("production_countries"), "spoken_languages": _text("spoken_languages"),
+}
+
+TYPED_EXPORT_CTE = "typed_export AS (SELECT " + ",\n  ".join(
+    f"{expr} AS {name}" for name, expr in _TYPED_COLUMNS.items()
+) + " FROM movie_rows)"
+
+INGEST_MOVIE_EXPORT_SQL = f"WITH {TYPED_EXPORT_CTE}\nSELECT * FROM typed_export"
+
+WRITE_MOVIE_SNAPSHOT_SQL = INGEST_MOVIE_EXPORT_SQL
+
+APPEND_MOVIE_LOAD_SQL = (
+    f"WITH {TYPED_EXPORT_CTE}\nSELECT * FROM movie_loads UNION ALL SELECT * FROM typed_export"
+)
+
+_TODAY_CTE = f""",
+today AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_SURVIVOR_ORDER}) AS rn FROM typed_export
+  ) WHERE rn = 1
+)"""
+
+UPSERT_LATEST_MOVIES_SQL = (
+    f"WITH {TYPED_EXPORT_CTE}{_TODAY_CTE},{SURVIVORS_CTE}\n"
+    "SELECT * FROM survivors WHERE id NOT IN (SELECT id FROM today) UNION ALL SELECT * FROM today"
+)
+
+
+def _clean_over(source: str) -> str:
+    """The cleaning CTEs with the base table replaced by another relation."""
+    return CLEAN_CTES.replace("FROM movie_loads", f"FROM {source}")
+
+
+NIGHTLY_REFRESH_SQL = (
+    f"WITH {TYPED_EXPORT_CTE}, grown AS (SELECT * FROM movie_loads UNION ALL SELECT * FROM typed_export),"
+    f"{_clean_over('grown')}\n"
+    """SELECT genre, count(id) AS movie_count, avg(vote_average) AS average_rating,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue
+FROM clean GROUP BY genre"""
+)
+
+RESTART_NIGHTLY_REFRESH_SQL = (
+    f"WITH {TYPED_EXPORT_CTE}, grown AS (SELECT * FROM movie_loads UNION ALL SELECT * FROM typed_export"
+    f" UNION ALL SELECT * FROM typed_export),{_clean_over('grown')}\nSELECT * FROM trend"
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestat.plans import cleaning, ingest, landing, reports
+from cinestat.plans import cleaning, incremental, ingest, landing, reports
 from cinestat.plans import reference_sql as R
 from tests.compare import assert_frame_matches_sql
 
@@ -48,6 +48,9 @@ CASES = {
     "landing_duplicates": (landing.landing_duplicates, R.LANDING_DUPLICATES_SQL),
     "header_drift_report": (landing.header_drift_report, R.HEADER_DRIFT_REPORT_SQL),
     "partitioned_snapshot_by_year": (ingest.partitioned_snapshot_by_year, R.PARTITIONED_SNAPSHOT_BY_YEAR_SQL),
+    "ingest_movie_export": (ingest.ingest_movie_export, R.INGEST_MOVIE_EXPORT_SQL),
+    "write_movie_snapshot": (ingest.write_movie_snapshot, R.WRITE_MOVIE_SNAPSHOT_SQL),
+    "upsert_latest_movies": (incremental.upsert_latest_movies, R.UPSERT_LATEST_MOVIES_SQL),
 }
 
 
