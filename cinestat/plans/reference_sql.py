@@ -460,3 +460,46 @@ RESTART_NIGHTLY_REFRESH_SQL = (
     f"WITH {TYPED_EXPORT_CTE}, grown AS (SELECT * FROM movie_loads UNION ALL SELECT * FROM typed_export"
     f" UNION ALL SELECT * FROM typed_export),{_clean_over('grown')}\nSELECT * FROM trend"
 )
+
+
+_INT_COLUMNS = ("id", "vote_count", "revenue", "runtime", "budget")
+_FLOAT_COLUMNS = ("vote_average", "popularity")
+
+
+def _bad(c: str) -> str:
+    """Present but unreadable for the column's type; false for text columns."""
+    if c in _INT_COLUMNS:
+        return f"(NOT {_missing(c)} AND {_int(c, 'NULL')} IS NULL)"
+    if c in _FLOAT_COLUMNS:
+        return f"(NOT {_missing(c)} AND NOT regexp_full_match({c}, '{_NUMBER}'))"
+    if c == "release_date":
+        return f"(NOT {_missing(c)} AND {_date(c)} IS NULL)"
+    if c == "adult":
+        return f"(NOT {_missing(c)} AND lower({c}) NOT IN ('true', 'false'))"
+    return "false"
+
+
+def _zero(c: str) -> str:
+    if c in _INT_COLUMNS:
+        return f"coalesce({_int(c, 'NULL')} = 0, false)"
+    if c in _FLOAT_COLUMNS:
+        return f"coalesce(CASE WHEN NOT {_missing(c)} AND regexp_full_match({c}, '{_NUMBER}') THEN TRY_CAST(trim({c}) AS DOUBLE) END = 0, false)"
+    return "false"
+
+
+QUARANTINE_BAD_RECORDS_SQL = "SELECT id, column_name, raw_value, count(*) AS row_count FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM movie_rows WHERE {_bad(c)}"
+    for c in _TYPED_COLUMNS
+    if _bad(c) != "false"
+) + "\n) GROUP BY ALL"
+
+COLUMN_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {_missing(c)}) AS missing_rows,
+       count(*) FILTER (WHERE {_bad(c)}) AS unreadable_rows, count(*) FILTER (WHERE {_zero(c)}) AS zero_rows
+FROM movie_rows"""
+    for c in _TYPED_COLUMNS
+)
+
+MISSING_MARKER_PROFILE_SQL = "SELECT column_name, marker, count(*) AS row_count FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS marker FROM movie_rows WHERE {_missing(c)}" for c in _TYPED_COLUMNS
+) + "\n) GROUP BY ALL"

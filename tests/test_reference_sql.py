@@ -51,6 +51,9 @@ CASES = {
     "ingest_movie_export": (ingest.ingest_movie_export, R.INGEST_MOVIE_EXPORT_SQL),
     "write_movie_snapshot": (ingest.write_movie_snapshot, R.WRITE_MOVIE_SNAPSHOT_SQL),
     "upsert_latest_movies": (incremental.upsert_latest_movies, R.UPSERT_LATEST_MOVIES_SQL),
+    "quarantine_bad_records": (ingest.quarantine_bad_records, R.QUARANTINE_BAD_RECORDS_SQL),
+    "column_quality_profile": (ingest.column_quality_profile, R.COLUMN_QUALITY_PROFILE_SQL),
+    "missing_marker_profile": (ingest.missing_marker_profile, R.MISSING_MARKER_PROFILE_SQL),
 }
 
 
