@@ -141,12 +141,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("shared") >= percent * union).select("u", "v")
 
 
+def row_key() -> Column:
+    """Identity of a document row by its id and text, for tables in which ids repeat or are missing."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     ``docs`` has columns doc_id (integer) and text; others are ignored. Output, one row per
-    input row: doc_id, n_shingles, component_id (the smallest doc_id reachable over links)
-    and kept (doc_id = component_id).
+    input row: doc_id, n_shingles, component_id (the smallest doc_id reachable over links),
+    kept (doc_id = component_id) and row_key (``row_key`` of the row).
 
     A pair at the limit shares no band with probability below 1e-6. Null and blank texts
     have an empty set and are linked with nothing. Repeated rows are copies of each other
@@ -154,7 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     group's component_id, and is kept only when that is null too.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    docs = docs.withColumn("row_key", row_key())
     profiles = cut_lineage(_profiles(docs, words))
     limit = sketch_limit(percent)
 
@@ -211,4 +216,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("set_id").isNull() | F.col("component_id").isNull()).alias("kept"),
+        "row_key",
     )
