@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash bands, odd sketches and exact set comparison.
 
 A document's set holds its distinct runs of consecutive words. Documents with equal sets
-form one class, so exact copies cost one row. Each class has MinHash samples; bands of
-them bring similar classes together, and an odd sketch (the samples folded into a bitmap
-by parity, Mitzenmacher et al., WWW 2014) rejects most dissimilar pairs by the population
-count of an XOR. What remains is confirmed on the full sets.
+form one class, so exact copies cost one row. Bands of MinHash values bring similar classes
+together. An odd sketch (Mitzenmacher et al., WWW 2014) then rejects dissimilar pairs by the
+population count of an XOR. It folds a sample of the set into a bitmap by parity; the
+sample holds the shingles with the smallest hashes, and all shingles of a short text, so the
+estimate is sharp just where the limit lies. What remains is confirmed on the full sets.
 
 A bucket of n classes never yields its n * n pairs. Every member is first compared with
 the bucket's best connected class only; that already joins groups of near copies. Then
@@ -25,7 +26,9 @@ from cinestat.llm.words import Words, keys, mix, signed, split_words, text_chunk
 from cinestat.operators.graph import connected_components
 from cinestat.session import cut_lineage
 
-SAMPLES, ROWS_PER_BAND, SKETCH_WORDS = 125, 5, 4
+SAMPLES, ROWS_PER_BAND = 125, 5
+SKETCH_WORDS = 16
+SKETCH_BITS = 64 * SKETCH_WORDS
 _SCALES = (keys(SAMPLES, seed=101) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = keys(SAMPLES, seed=103).astype(np.uint32)
 
@@ -58,25 +61,30 @@ def _bands(samples: np.ndarray) -> np.ndarray:
     return mix((grouped * keys(ROWS_PER_BAND, seed=107)).sum(axis=2) + number * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps: a sample flips the bit that its position and value hash to."""
-    bits = 64 * SKETCH_WORDS
-    place = (mix(samples.astype(np.uint64) * keys(SAMPLES, seed=109)) >> np.uint64(40)) % np.uint64(bits)
-    flat = np.arange(len(samples))[:, None] * bits + place.astype(np.int64)
-    parity = np.bincount(flat.ravel(), minlength=len(samples) * bits).astype(np.uint8) & 1
-    return np.packbits(parity.reshape(len(samples), bits), axis=1).view(np.uint64)
+def _levels(sizes: np.ndarray) -> np.ndarray:
+    """How often a set's sample is halved so that it about fits the bitmap."""
+    return np.maximum(0, np.ceil(np.log2(np.maximum(sizes, 1) / SKETCH_BITS))).astype(np.int64)
 
 
-def _lists(rows: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.ravel()))
+def _odd_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Two parity bitmaps for each set: of the sample at its level, and at the next one.
 
+    The second is for partners just large enough for the next level.
+    """
+    sizes = np.array([len(s) for s in sets])
+    shingles = mix(np.concatenate([np.zeros(0, np.uint64), *sets]))
+    rows, level = np.repeat(np.arange(len(sets)), sizes), np.repeat(_levels(sizes), sizes).astype(np.uint64)
+    place = (shingles >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+    maps = []
+    for more in (0, 1):
+        inside = shingles & ((np.uint64(1) << (level + np.uint64(more))) - np.uint64(1)) == 0
+        parity = np.bincount(rows[inside] * SKETCH_BITS + place[inside], minlength=len(sets) * SKETCH_BITS) & 1
+        maps.append(np.packbits(parity.astype(np.uint8).reshape(len(sets), SKETCH_BITS), axis=1).view(np.uint64))
+    return np.concatenate(maps, axis=1)
 
-def sketch_limit(percent: int) -> int:
-    """Largest XOR population count that a pair at the similarity limit plausibly has (5 deviations)."""
-    j, bits = percent / 100, 64 * SKETCH_WORDS
-    differing = 2 * (SAMPLES * (1 - j) + 5 * np.sqrt(SAMPLES * j * (1 - j)))
-    odd = (1 - (1 - 2 / bits) ** differing) / 2
-    return int(np.ceil(bits * odd + 5 * np.sqrt(bits * odd * (1 - odd))))
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.ravel()))
 
 
 def _profiles(docs: DataFrame, n: int) -> DataFrame:
@@ -88,7 +96,7 @@ def _profiles(docs: DataFrame, n: int) -> DataFrame:
                 sets = list(_document_sets(split_words(part.column("text")), n))
                 samples = np.array([_samples(s) for s in sets])
                 digests = np.array([mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], np.uint64)
-                bands, sketches = signed(_bands(samples)), signed(_odd_sketches(samples))
+                bands, sketches = signed(_bands(samples)), signed(_odd_sketches(sets))
                 empty = np.array([len(s) == 0 for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -96,15 +104,16 @@ def _profiles(docs: DataFrame, n: int) -> DataFrame:
                         part.column("row_key"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(signed(digests), mask=empty),
+                        pa.array(_levels(np.array([len(s) for s in sets])).astype(np.int32)),
                         _lists(bands),
                         _lists(sketches),
                     ],
-                    names=["doc_id", "row_key", "n_shingles", "set_id", "bands", "sketch"],
+                    names=["doc_id", "row_key", "n_shingles", "set_id", "level", "bands", "sketch"],
                 )
 
     return docs.mapInArrow(
         profile,
-        "doc_id long, row_key long, n_shingles long, set_id long, bands array<long>, sketch array<long>",
+        "doc_id long, row_key long, n_shingles long, set_id long, level int, bands array<long>, sketch array<long>",
     )
 
 
@@ -124,12 +133,29 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return found.join(wanted, "row_key").dropDuplicates(["set_id"]).select("set_id", "shingles")
 
 
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and odd sketches of two rows (struct columns) leave room for the similarity.
+
+    Sets at the limit differ in (100 - percent) / (100 + percent) of their total size. Parity
+    never counts more than the differing shingles, so whole sets are never rejected wrongly;
+    for samples the bound has five deviations to spare.
+    """
+    size_a, size_b, level_a, level_b = (F.col(f"{x}.{y}") for y in ("n_shingles", "level") for x in (a, b))
+    level = F.greatest(level_a, level_b)
+    skip_a, skip_b = (F.when(own < level, SKETCH_WORDS).otherwise(0) for own in (level_a, level_b))
+    words = [F.get(f"{a}.sketch", skip_a + i).bitwiseXOR(F.get(f"{b}.sketch", skip_b + i)) for i in range(SKETCH_WORDS)]
+    differing = (size_a + size_b) * (100 - percent) / (100 + percent) / F.pow(F.lit(2.0), level)
+    spare = F.when(level > 0, 5 * F.sqrt(differing)).otherwise(0)
+    sizes_fit = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+    return sizes_fit & (sum(F.bit_count(w) for w in words) <= differing + spare)
 
 
-def _sketches_agree(a: str, b: str, limit: int) -> Column:
-    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)) <= limit
+def _sketched(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) that may be similar."""
+    shape = F.struct("n_shingles", "level", "sketch")
+    for side in ("u", "v"):
+        pairs = pairs.join(classes.select(F.col("set_id").alias(side), shape.alias(f"{side}_shape")), side)
+    return pairs.where(_may_be_similar("u_shape", "v_shape", percent)).select("u", "v")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,47 +187,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("row_key", row_key())
     profiles = cut_lineage(_profiles(docs, words))
-    limit = sketch_limit(percent)
 
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n_shingles", "bands", "sketch")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n_shingles", "level", "bands", "sketch")
     classes = profiles.where("set_id is not null").groupBy("set_id").agg(F.min(first).alias("c")).select("set_id", "c.*")
     classes = cut_lineage(classes)
 
-    banded = classes.select("set_id", "n_shingles", "sketch", F.explode("bands").alias("band"))
+    banded = classes.select("set_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = cut_lineage(banded.join(shared, "band"))
     degrees = members.groupBy("set_id").agg(F.sum("size").alias("degree"))
-    hub = F.max(F.struct("degree", "set_id", "n_shingles", "sketch")).alias("hub")
-    hubs = members.join(degrees, "set_id").groupBy("band").agg(hub)
-    pairs = (
-        members.join(hubs.select("band", "hub.*").toDF("band", "_", "hub_id", "hub_size", "hub_sketch"), "band")
-        .where("set_id <> hub_id")
-        .where(_similar_sizes(F.col("n_shingles"), F.col("hub_size"), percent))
-        .where(_sketches_agree("sketch", "hub_sketch", limit))
-        .select(F.greatest("set_id", "hub_id").alias("u"), F.least("set_id", "hub_id").alias("v"))
-        .distinct()
-    )
+    hubs = members.join(degrees, "set_id").groupBy("band").agg(F.max(F.struct("degree", "set_id")).alias("hub"))
+    pairs = members.join(hubs.select("band", F.col("hub.set_id").alias("hub_id")), "band").where("set_id <> hub_id")
+    pairs = pairs.select(F.greatest("set_id", "hub_id").alias("u"), F.least("set_id", "hub_id").alias("v")).distinct()
     ids = members.select("set_id").distinct().join(classes.select("set_id", "row_key"), "set_id")
     sets = cut_lineage(_full_sets(docs, ids, words))
-    links = cut_lineage(_confirmed(pairs, sets, percent))
+    links = cut_lineage(_confirmed(_sketched(pairs, classes, percent), sets, percent))
 
     grouped = members.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
+    grouped = grouped.select("band", "set_id", F.coalesce("root", "set_id").alias("root"))
     parts = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
     main = parts.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    open_members = cut_lineage(grouped.join(main.where("parts > 1").select("band", "main.root").toDF("band", "main"), "band"))
-    a, b = open_members.where("root <> main").alias("a"), open_members.alias("b")
-    rest = (
-        a.join(
-            b,
-            (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.root") != F.col("b.root"))
-            & _similar_sizes(F.col("a.n_shingles"), F.col("b.n_shingles"), percent)
-            & _sketches_agree("a.sketch", "b.sketch", limit),
-        )
-        .select(F.greatest("a.set_id", "b.set_id").alias("u"), F.least("a.set_id", "b.set_id").alias("v"))
-        .distinct()
-    )
+    still_open = grouped.join(main.where("parts > 1").select("band", F.col("main.root").alias("main")), "band")
+    shape = F.struct("n_shingles", "level", "sketch").alias("shape")
+    still_open = cut_lineage(still_open.join(classes.select("set_id", "bands", shape), "set_id"))
+    a = still_open.where("root <> main").select("band", *(F.col(c).alias(f"a_{c}") for c in ("set_id", "root", "shape", "bands")))
+    b = still_open.select("band", *(F.col(c).alias(f"b_{c}") for c in ("set_id", "root", "main", "shape", "bands")))
+    # Each pair is compared once in a band, and passed on only in the first band that it shares.
+    once = (F.col("b_root") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id"))
+    first_band = F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("band")
+    may_link = (F.col("a_root") != F.col("b_root")) & once & _may_be_similar("a_shape", "b_shape", percent) & first_band
+    rest = a.join(b.withColumnRenamed("band", "b_band"), (F.col("band") == F.col("b_band")) & may_link)
+    rest = rest.select(F.greatest("a_set_id", "b_set_id").alias("u"), F.least("a_set_id", "b_set_id").alias("v")).distinct()
     links = links.unionByName(_confirmed(rest, sets, percent))
 
     rooted = classes.select("set_id", "doc_id").join(
