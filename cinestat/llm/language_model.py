@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,9 +153,21 @@ class LanguageModel:
     inside: np.ndarray
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """Words above a count that ``most`` words reach at most.
+
+    The bound comes from a histogram of counts in steps of 4%, so the Spark driver receives
+    the chosen words only, not the best ones of every partition.
+    """
+    step = F.floor(F.log2("count") * 16)
+    steps = counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("step", ascending=False)
+    fitting = steps["step"][steps["words"].cumsum() <= most]
+    return counts.where(step >= int(fitting.min()) if len(fitting) else F.lit(False)).select("word", "count").toPandas()
+
+
 def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     """Fit on all texts of ``docs``, whose ``count_words`` table is ``counts``."""
-    top = counts.orderBy(F.desc("count"), "word").limit(LEXICON).toPandas()
+    top = _most_frequent(counts, LEXICON).sort_values(["count", "word"], ascending=[False, True])
     ids, count = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.float64)
     # The end of a text is always a class of its own.
     frequent = np.sort(np.append(ids[ids != END][: FREQUENT - 1], END))
