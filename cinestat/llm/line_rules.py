@@ -69,7 +69,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         F.transform(
             "lines",
             lambda x: F.struct(
-                F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"[\s\d]+", " "))).alias("line"),
+                F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"\s+", " "))).alias("line"),
                 F.regexp_count(x, F.lit(WORD)).alias("words"),
             ),
         ).alias("lines"),
@@ -103,8 +103,8 @@ def quality_rules(
     (words outside removed lines) and kept.
 
     Null and blank texts have no words, so they fail the minimum. Lines are compared
-    without case, digits and repeated white space; a line repeated in one document counts
-    once for it but is removed everywhere.
+    without case and repeated white space; a line repeated in one document counts once for
+    it but is removed everywhere.
     """
     rows = cut_lineage(_measured(docs).withColumn("row", F.monotonically_increasing_id()))
     lines = rows.select("row", "host", "fingerprint", F.explode("lines").alias("x")).select("row", "host", "fingerprint", "x.*")
