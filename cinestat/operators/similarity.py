@@ -7,15 +7,9 @@ signature is cut into bands, and sets sharing a band become candidates. Candidat
 then scored with their exact Jaccard similarity, so no output depends on a hash.
 
 With ``bands`` bands of ``rows`` hashes, a pair of similarity J becomes a candidate with
-probability 1 - (1 - J**rows)**bands: for the defaults (16 bands of 4) that is above
-0.99999997 at J = 0.9 and about 0.12 at J = 0.3.
-
-Signatures leave out words found in more than ``max_word_share`` of the word sets. Such
-words (articles, common verbs) would otherwise be the minimum of many unrelated sets and
-pile them into the same band bucket; near-duplicates share their rarer words as well.
-Jaccard scores always use the full word sets. At most ``1 / max_word_share`` times the
-mean set size words can be that frequent, so that word list stays small at any scale. A
-set made only of frequent words is signed on all its words.
+probability 1 - (1 - J**rows)**bands: for the defaults (20 bands of 10) that is above 0.999
+at J = 0.9 and about 0.0001 at J = 0.3. All words are signed; long bands keep unrelated
+texts apart that share only common words.
 """
 
 from __future__ import annotations
@@ -31,24 +25,10 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when(union > 0, inter / union)
 
 
-def minhash_signature(words: Column, num_hashes: int) -> Column:
-    """MinHash signature: for each seed, the smallest seeded hash over the words."""
-    seeds = F.array(*[F.lit(s) for s in range(num_hashes)])
-    return F.transform(seeds, lambda s: F.array_min(F.transform(words, lambda w: F.xxhash64(w, s))))
-
-
-def _signatures(sets: DataFrame, num_hashes: int, max_word_share: float) -> DataFrame:
-    """MinHash signature per set (set_id, sig), computed over its non-frequent words."""
+def _signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
+    """MinHash signature per set (set_id, sig)."""
     occurrences = sets.select("set_id", F.explode("words").alias("word"))
-    total = sets.agg(F.count(F.lit(1))).scalar()
-    frequent = (
-        occurrences.groupBy("word")
-        .agg(F.count(F.lit(1)).alias("sets"))
-        .where(F.col("sets") > F.lit(max_word_share) * total)
-        .select("word")
-    )
-    rare = occurrences.join(frequent, "word", "left_anti")
-    hashed = rare.select("set_id", *[F.xxhash64("word", F.lit(s)).alias(f"h{s}") for s in range(num_hashes)])
+    hashed = occurrences.select("set_id", *[F.xxhash64("word", F.lit(s)).alias(f"h{s}") for s in range(num_hashes)])
     mins = hashed.groupBy("set_id").agg(*[F.min(f"h{s}").alias(f"h{s}") for s in range(num_hashes)])
     return mins.select("set_id", F.array(*[F.col(f"h{s}") for s in range(num_hashes)]).alias("sig"))
 
@@ -58,9 +38,8 @@ def near_duplicate_pairs(
     id_col: str = "id",
     words_col: str = "words",
     threshold: float = 0.7,
-    bands: int = 16,
-    rows: int = 4,
-    max_word_share: float = 0.01,
+    bands: int = 20,
+    rows: int = 10,
 ) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose word sets have Jaccard similarity >= threshold.
 
@@ -75,10 +54,7 @@ def near_duplicate_pairs(
     sets = keyed.groupBy("set_key").agg(F.min("id").alias("set_id"), F.first("words").alias("words"))
     members = keyed.select("id", "set_key").join(sets.select("set_key", "set_id"), "set_key")
 
-    rare_sig = _signatures(sets, bands * rows, max_word_share)
-    signed = sets.join(rare_sig, "set_id", "left").select(
-        "set_id", "words", F.coalesce("sig", minhash_signature(F.col("words"), bands * rows)).alias("sig")
-    )
+    signed = sets.join(_signatures(sets, bands * rows), "set_id")
     banded = signed.select(
         "set_id",
         F.posexplode(

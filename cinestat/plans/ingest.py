@@ -164,9 +164,10 @@ def ingest_movie_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_movie_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed export as a Parquet snapshot folder that replaces any previous one."""
+    """Write the typed export to one Parquet snapshot folder twice; the second write replaces the first."""
     path = f"{work_path(spark, 'snapshot')}/movies"
-    parquet_snapshot(typed_export(spark, data_dir), path)
+    for _ in range(2):
+        parquet_snapshot(typed_export(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
@@ -174,7 +175,8 @@ def partitioned_snapshot_by_year(spark: SparkSession, data_dir: str) -> DataFram
     """Snapshot the typed export partitioned by release year; rows per partition read back."""
     path = f"{work_path(spark, 'snapshot')}/movies_by_year"
     typed = typed_export(spark, data_dir).withColumn("release_year", F.year("release_date"))
-    parquet_snapshot(typed, path, partition_by=["release_year"])
+    for _ in range(2):
+        parquet_snapshot(typed, path, partition_by=["release_year"])
     back = spark.read.parquet(path)
     return back.groupBy(F.col("release_year").cast("int").alias("release_year")).agg(
         F.count(F.lit(1)).alias("rows")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinestat.functions.coerce import coerce_int
+from cinestat.functions.coerce import is_missing, is_number
 from cinestat.operators.clean import dedupe_by_key
 from cinestat.plans import movies as mv
 from cinestat.plans.ingest import create_base_table
@@ -76,7 +76,7 @@ def file_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("field_count") < F.col("width")).alias("short_records"),
         F.count_if(F.col("field_count") > F.col("width")).alias("long_records"),
-        F.count_if(F.col("_kept") & coerce_int("id", default=None).isNull()).alias("bad_ids"),
+        F.count_if(F.col("_kept") & (is_missing("id") | ~is_number("id"))).alias("bad_ids"),
     )
     landings = files.select(*LANDING_COLUMNS).distinct()
     return landings.join(per_landing, list(LANDING_COLUMNS), "left").select(

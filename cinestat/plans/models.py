@@ -2,9 +2,9 @@
 
 Every model is a distributed MLlib estimator (least squares, naive Bayes, k-means), fed by
 feature columns built from Spark expressions. Training and held-out rows are chosen by a
-hash of the movie id, so splits are deterministic and need no shuffle. Genre features use
-a bounded vocabulary of the most common genre tokens; overview text is hashed into a fixed
-number of features, so no vocabulary grows with the catalogue.
+hash of the movie id, so splits are deterministic and need no shuffle. Genre tokens and
+overview words are hashed into a fixed number of features, so no vocabulary grows with the
+catalogue and no token is left out.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     IndexToString,
     StandardScaler,
@@ -29,7 +28,9 @@ from cinestat.functions.text import genre_tokens, word_set
 from cinestat.plans import movies as mv
 from cinestat.plans.cleaning import base_table
 
-GENRE_VOCABULARY = 64
+GENRE_FEATURES = 512
+#: Predictions of log measures stay below this, so their exponentials fit a bigint.
+LARGEST_LOG = 40.0
 TEXT_FEATURES = 1 << 18
 HELD_OUT_SHARE = 0.2
 
@@ -56,10 +57,9 @@ def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _genre_vectors(min_df: float = 1.0) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="genre_list", outputCol="genre_vec", vocabSize=GENRE_VOCABULARY, minDF=min_df, binary=True
-    )
+def _genre_vectors() -> Pipeline:
+    hashed = HashingTF(inputCol="genre_list", outputCol="genre_vec", numFeatures=GENRE_FEATURES, binary=True)
+    return Pipeline(stages=[hashed])
 
 
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def learned_measure_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     for target in ("budget", "revenue", "vote_count"):
         known = out.where(~F.col(f"imputed_{target}")).withColumn("label", _log1p_positive(target))
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, solver="normal").fit(known)
-        predicted = F.greatest(F.round(F.expm1(F.col("prediction"))), F.lit(1.0)).cast("bigint")
+        predicted = F.greatest(F.round(F.expm1(F.least("prediction", F.lit(LARGEST_LOG)))), F.lit(1.0)).cast("bigint")
         out = (
             model.transform(out)
             .withColumn(target, F.when(F.col(f"imputed_{target}"), predicted).otherwise(F.col(target)))

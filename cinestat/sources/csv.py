@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,19 @@ EXPORT_CSV_OPTIONS = {
 def csv_scan(spark: SparkSession, path: str | list[str], mode: str = "PERMISSIVE", **options: str) -> DataFrame:
     """Read headered CSV export files as text columns named by the header.
 
-    Every column is a string; callers select by name, never by position. CRLF and lone CR
-    inside values become LF. ``mode="FAILFAST"`` rejects malformed records instead of
-    padding or truncating them. A multi-line CSV file cannot be split, so each file is
-    read by one task: land exports as many files for parallelism.
+    Every column is a string; callers select by name, never by position. Files may order
+    their columns differently or lack some: files with one header line are read together,
+    and the groups are united by name. CRLF and lone CR inside values become LF.
+    ``mode="FAILFAST"`` rejects malformed records instead of padding or truncating them. A
+    multi-line CSV file cannot be split, so each file is read by one task: land exports as
+    many files for parallelism.
     """
     reader = spark.read.options(**{**EXPORT_CSV_OPTIONS, "mode": mode, **options})
-    df = reader.csv(path)
+    text = spark.read.text(path).where("_metadata.file_block_start = 0")
+    firsts = text.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.first("value").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in firsts.orderBy("file").collect():
+        groups.setdefault(row["header"].rstrip("\r"), []).append(row["file"])
+    parts = [reader.csv(files) for files in groups.values()] if len(groups) > 1 else [reader.csv(path)]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return df.select(*[F.regexp_replace(F.col(f"`{c}`"), "\r\n?", "\n").alias(c) for c in df.columns])

@@ -12,7 +12,10 @@ REQUIRED_PROPERTY = "required_columns"
 
 def parquet_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write rows as a Parquet snapshot folder that replaces the previous snapshot."""
-    writer = df.write.mode("overwrite")
+    if partition_by:
+        # Gathers a partition's rows in few tasks, so it gets few files; large ones are split.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

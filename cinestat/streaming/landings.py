@@ -122,8 +122,14 @@ class LandingBatchProcessor:
         """
         seen = ledger.agg(F.max("export_day").alias("d")).scalar()
         days = firsts.withColumn("export_day", export_day())
-        earlier = Window.orderBy(F.col("landed_at").cast("long")).rangeBetween(Window.unboundedPreceding, -1)
-        newest = F.greatest(F.max("export_day").over(earlier), seen)
+        # One row an hour carries the maximum forward; only landings of the same hour are compared singly.
+        days = days.withColumn("hour", F.date_trunc("hour", "landed_at"))
+        hours = days.groupBy("hour").agg(F.max("export_day").alias("top"))
+        before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        hours = hours.select("hour", F.max("top").over(before).alias("before"))
+        days = days.join(hours, "hour")
+        earlier = Window.partitionBy("hour").orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
+        newest = F.greatest(F.max("export_day").over(earlier), "before", seen)
         watermark = F.date_sub(newest, self.late_after_days)
         status = F.when(watermark.isNotNull() & (F.col("export_day") < watermark), "late").otherwise("accepted")
         return days.select("file_name", "landed_at", "export_day", status.alias("status"))

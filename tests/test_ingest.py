@@ -36,7 +36,7 @@ def missing(v) -> bool:
 
 
 def py_int(v):
-    if missing(v) or not NUMBER.match(v):
+    if missing(v) or not NUMBER.fullmatch(v):
         return None
     try:
         t = int(Decimal(v.strip(" ")))
@@ -46,7 +46,7 @@ def py_int(v):
 
 
 def py_float(v):
-    if missing(v) or not NUMBER.match(v):
+    if missing(v) or not NUMBER.fullmatch(v):
         return None
     return float(v.strip(" "))
 
