@@ -131,10 +131,13 @@ class FileLoadLedger:
         ``before_commit`` runs after the records are written and before the commit, for
         callers that need to act (or stop) at that point.
         """
-        run = max(self._runs_any("ledger") + self._runs_any("records") + self._runs_any("staging") + [0]) + 1
+        run = max(self._runs_any("ledger") + self._runs_any("records") + self._runs_any("chosen") + [0]) + 1
         firsts = dedupe_by_key(
             files.select(*LANDING_COLUMNS), ["file_name"], [F.col("landed_at").asc()]
         ).join(self.ledger().select("file_name"), "file_name", "left_anti")
+        # Written once, so that the commit names exactly the files whose records were written.
+        firsts.write.parquet(f"{self.root}/chosen/run={run}")
+        firsts = self.spark.read.parquet(f"{self.root}/chosen/run={run}")
         chosen = distinct_landings(files).join(firsts, list(LANDING_COLUMNS), "left_semi")
         typed = typed_landed_records(self.spark, chosen, f"{self.root}/staging/run={run}")
         typed.write.mode("overwrite").parquet(f"{self.root}/records/run={run}")

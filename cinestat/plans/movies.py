@@ -117,9 +117,17 @@ def conform_schema(df: DataFrame, schema: T.StructType = MOVIE_SCHEMA, keep: Seq
 # Cleaning the base table
 
 
-def dedupe_movies(base: DataFrame) -> DataFrame:
-    """One row per id with all columns of the survivor: most votes, then newest, then the rest."""
-    return dedupe_by_key(base, ["id"], SURVIVOR_ORDER)
+def dedupe_movies(base: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per id with the survivor's columns: most votes, then newest, then the rest.
+
+    With ``columns`` only the id and these are returned. Rows are then ranked up to the last
+    of them in the survivor order, since rows that tie there agree on all of them; columns
+    further down, such as long texts, are neither read nor shuffled.
+    """
+    if columns is None:
+        return dedupe_by_key(base, ["id"], SURVIVOR_ORDER)
+    order = SURVIVOR_ORDER[: max(SURVIVOR_ORDER.index(c) for c in columns) + 1]
+    return dedupe_by_key(base.select("id", *order), ["id"], order).select("id", *columns)
 
 
 def dated_movies(

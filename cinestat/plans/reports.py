@@ -27,8 +27,8 @@ def _clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mv.clean_movie_genres(base_table(spark, data_dir))
 
 
-def _survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mv.dedupe_movies(base_table(spark, data_dir))
+def _survivors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return mv.dedupe_movies(base_table(spark, data_dir), columns or None)
 
 
 def _roi_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,7 @@ def roi_by_year_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_breakdown_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per release year and production status, NULLs as their own values."""
     return (
-        _survivors(spark, data_dir)
+        _survivors(spark, data_dir, "release_date", "status")
         .groupBy(F.year("release_date").alias("release_year"), "status")
         .agg(F.count(F.lit(1)).alias("movies"))
     )
@@ -246,7 +246,7 @@ def status_breakdown_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies released per calendar month, and how many of them have revenue."""
     return (
-        _survivors(spark, data_dir)
+        _survivors(spark, data_dir, "release_date", "revenue")
         .where(F.col("release_date").isNotNull())
         .groupBy(F.year("release_date").alias("release_year"), F.month("release_date").alias("release_month"))
         .agg(F.count(F.lit(1)).alias("movies"), F.count_if(F.col("revenue") > 0).alias("with_revenue"))
@@ -255,7 +255,7 @@ def release_month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adult_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre token of the deduplicated catalogue: movies and adult-flagged movies."""
-    survivors = _survivors(spark, data_dir).where(F.col("genres").isNotNull())
+    survivors = _survivors(spark, data_dir, "genres", "adult").where(F.col("genres").isNotNull())
     tokens = survivors.select("id", "adult", F.explode(F.array_distinct(genre_tokens("genres"))).alias("genre"))
     return tokens.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movies"), F.count_if(F.col("adult")).alias("adult_movies")
@@ -263,8 +263,9 @@ def adult_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _name_distribution(spark: SparkSession, data_dir: str, col: str, into: str) -> DataFrame:
-    survivors = _survivors(spark, data_dir)
-    return survivors.select("id", "revenue", "vote_count", "vote_average", F.explode(name_list(col)).alias(into))
+    measures = ("revenue", "vote_count", "vote_average")
+    survivors = _survivors(spark, data_dir, *measures, col)
+    return survivors.select("id", *measures, F.explode(name_list(col)).alias(into))
 
 
 def company_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +299,7 @@ def spoken_language_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 def original_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of catalogue movies per original language, NULL as one group."""
-    survivors = _survivors(spark, data_dir)
+    survivors = _survivors(spark, data_dir, "original_language")
     total = survivors.agg(F.count(F.lit(1))).scalar()
     counts = survivors.groupBy("original_language").agg(F.count(F.lit(1)).alias("movies"))
     return counts.withColumn("share", F.col("movies") / total)
@@ -306,7 +307,7 @@ def original_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids sharing a normalised title and release year: likely the same film."""
-    survivors = _survivors(spark, data_dir).where(F.col("title").isNotNull() & F.col("release_date").isNotNull())
+    survivors = _survivors(spark, data_dir, "title", "release_date").dropna(subset=["title", "release_date"])
     keyed = survivors.select("id", norm_title("title").alias("norm_title"), F.year("release_date").alias("release_year"))
     groups = keyed.groupBy("norm_title", "release_year").agg(
         F.array_sort(F.collect_list("id")).alias("ids"), F.count(F.lit(1)).alias("movies")
@@ -344,15 +345,15 @@ def imputed_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_token_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre tokens of the base table that differ only by case or whitespace.
+    """Genre tokens of the base table that differ only by whitespace.
 
-    Each group is keyed by the token with case folded and all whitespace (including
-    no-break spaces) removed; only keys spelled in more than one way are listed, with the
+    Tokens are lower-cased, as in all reports. Each group is keyed by the token with all
+    whitespace (including no-break spaces) removed; only keys spelled in more than one way are listed, with the
     spellings and the number of token rows.
     """
     base = base_table(spark, data_dir).where(F.col("genres").isNotNull())
     tokens = base.select(F.explode(genre_tokens("genres")).alias("genre"))
-    keyed = tokens.withColumn("variant_key", F.regexp_replace(F.lower("genre"), "[\\s\\p{Z}]+", ""))
+    keyed = tokens.withColumn("variant_key", F.regexp_replace("genre", "[\\s\\p{Z}]+", ""))
     spellings = keyed.groupBy("variant_key", "genre").agg(F.count(F.lit(1)).alias("n"))
     groups = spellings.groupBy("variant_key").agg(
         F.array_sort(F.collect_list("genre")).alias("spellings"), F.sum("n").alias("rows")
