@@ -52,7 +52,7 @@ from cinestat.schema import (
     CleaningSettings,
 )
 from cinestat.session import cut_lineage
-from cinestat.sources.tables import ensure_table, parquet_snapshot, table_append, table_overwrite
+from cinestat.sources.tables import ensure_table, parquet_snapshot, source_overwrite, table_append, table_overwrite
 
 REPORT_NAMES = ("genre_distribution", "time_trend_analysis", "average_roi_by_genre")
 
@@ -238,6 +238,21 @@ def publish_reports(
     }
 
 
+def export_reports(
+    base: DataFrame,
+    fmt: str,
+    destinations: Mapping[str, Mapping[str, str]],
+    settings: CleaningSettings = DEFAULT_SETTINGS,
+) -> dict[str, int]:
+    """Replace each report at a destination outside the catalog; rows written per report.
+
+    ``destinations`` maps each of ``REPORT_NAMES`` to the writer options that name its
+    destination, such as a warehouse connector's table and temporary bucket.
+    """
+    reports = genre_reports(clean_movie_genres(base, settings), settings)
+    return {name: source_overwrite(reports[name], fmt, **destinations[name]) for name in REPORT_NAMES}
+
+
 # ---------------------------------------------------------------------------------------------
 # Ingest
 

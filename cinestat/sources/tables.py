@@ -114,3 +114,15 @@ def table_overwrite(df: DataFrame, name: str, path: str | None = None, fmt: str
         writer = writer.option("path", path)
     writer.options(**options).saveAsTable(_quoted(name))
     return int(observation.get["rows"])
+
+
+def source_overwrite(df: DataFrame, fmt: str, **options: str) -> int:
+    """Replace the rows of a destination outside the catalog; returns the number of rows written.
+
+    The format's options name the destination, such as ``path`` for files or ``table`` for a
+    warehouse connector.
+    """
+    observation = Observation("overwrite")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("overwrite").format(fmt).options(**options).save()
+    return int(observation.get["rows"])

@@ -35,12 +35,14 @@ def test_learned_imputation_only_fills_missing(spark, data_root):
 
 
 def test_similarity_clusters(spark, data_root):
-    rows = models.movie_similarity_clusters(spark, f"{data_root}/sf0.01", clusters=8).collect()
+    movies = models.movie_features(spark, f"{data_root}/sf0.01")
+    rows = models.look_alike_clusters(movies, target_size=200).collect()
+    assert len(rows) == movies.count()
     sizes = {}
     for r in rows:
         sizes[r["cluster"]] = sizes.get(r["cluster"], 0) + 1
         assert r["distance"] >= 0
-    assert len(sizes) <= 8
+    assert max(sizes.values()) < 200
     assert all(r["cluster_size"] == sizes[r["cluster"]] for r in rows)
 
 
@@ -64,3 +66,54 @@ def test_genre_classifier_suggests_known_labels(spark, data_root):
     missing = survivors.where(F.col("genres").isNull() & F.col("overview").isNotNull()).count()
     assert len(rows) == missing
     assert all(0.0 <= r["probability"] <= 1.0 and r["suggested_genre"] for r in rows)
+
+
+def made_up_movies(spark, n=600):
+    """Invented movies: revenue is 3 times the budget and votes follow popularity; a tenth of each is missing."""
+    i = F.col("id")
+    budget = F.round(F.exp(10 + (i * 37 % 100) / 12.0)).cast("bigint")
+    flags = {f"imputed_{c}": F.lit(False) for c in ("runtime", "budget", "vote_average")}
+    return spark.range(n).withColumns(
+        {
+            "year": F.lit(2001),
+            "runtime": F.lit(90) + i % 3,
+            "budget": budget,
+            "revenue": F.when(i % 10 == 3, 1_000_000).otherwise(3 * budget),
+            "popularity": (1 + i * 53 % 100).cast("double"),
+            "vote_count": F.when(i % 10 == 7, 500).otherwise(10 * (1 + i * 53 % 100)),
+            "vote_average": F.lit(6.0),
+            "genre_list": F.array(F.when(i % 2 == 0, "drama").otherwise("horror")),
+            "imputed_revenue": i % 10 == 3,
+            "imputed_vote_count": i % 10 == 7,
+        }
+        | flags
+    )
+
+
+def test_revenue_model_beats_the_mean_where_budgets_tell(spark):
+    errors = {r["genre"]: r for r in models.revenue_errors(models.predict_revenue(made_up_movies(spark))).collect()}
+    assert set(errors) == {None, "drama", "horror"}
+    assert errors[None]["movies"] == errors["drama"]["movies"] + errors["horror"]["movies"]
+    assert all(r["model_error"] < 0.3 * r["mean_error"] for r in errors.values())
+
+
+def test_missing_votes_are_predicted_from_popularity(spark):
+    filled = models.impute_by_model(made_up_movies(spark)).where("imputed_vote_count")
+    wrong = filled.agg(F.avg(F.abs(F.log(F.col("vote_count") / (10 * F.col("popularity")))))).first()[0]
+    by_mean = filled.agg(F.avg(F.abs(F.log(500 / (10 * F.col("popularity")))))).first()[0]
+    assert wrong < 0.5 * by_mean
+
+
+def test_clusters_recover_known_groups(spark):
+    # Made-up movies of two kinds that differ in every measure.
+    kind = F.col("id") % 2
+    movies = made_up_movies(spark, 200).withColumns(
+        {
+            "budget": F.when(kind == 0, 1_000).otherwise(10**8) + F.col("id"),
+            "revenue": F.when(kind == 0, 1_000).otherwise(10**9) + F.col("id"),
+            "runtime": F.when(kind == 0, 20).otherwise(150),
+        }
+    )
+    clusters = models.look_alike_clusters(movies, target_size=150).withColumn("kind", kind)
+    assert clusters.groupBy("cluster").agg(F.count_distinct("kind").alias("kinds")).where("kinds > 1").isEmpty()
+    assert clusters.select("cluster").distinct().count() == 2
