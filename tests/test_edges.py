@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from cinestat.functions.coerce import coerce_float, coerce_int
 from cinestat.operators.similarity import near_duplicate_pairs
+from cinestat.plans import movies as mv
+from cinestat.plans.cleaning import base_table
+from cinestat.plans.landing import landed_records
 from cinestat.sources.csv import csv_scan
-from cinestat.sources.tables import parquet_snapshot
+from cinestat.sources.tables import parquet_snapshot, source_overwrite, table_scan
 
 
 def test_a_final_line_break_is_no_number(spark: SparkSession) -> None:
@@ -27,6 +30,34 @@ def test_files_bind_by_their_own_headers(spark: SparkSession, tmp_path: Path) ->
     assert [tuple(r) for r in rows] == [("1", "A", "Released"), ("2", "B", None)]
 
 
+def test_quoted_header_names_bind(spark: SparkSession, tmp_path: Path) -> None:
+    body = '\ufeff"id","a ""b"", c",title\r\n7,x,"T, U"\r\n\r\n8,y\r\n'
+    files = spark.createDataFrame([("f.csv", body)], "file_name string, body string").withColumn(
+        "landed_at", F.timestamp_seconds(F.lit(0))
+    )
+    rows = landed_records(spark, files, str(tmp_path / "files")).select("id", "title").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("7", "T, U"), ("8", None)]
+
+
+def test_a_source_is_replaced_and_read_with_its_options(spark: SparkSession, tmp_path: Path) -> None:
+    path = str(tmp_path / "rows")
+    for n in (5, 3):
+        assert source_overwrite(spark.range(n), "csv", path=path, header="true") == n
+    back = table_scan(spark, "rows", "csv", path=path, header="true")
+    assert sorted(r["id"] for r in back.collect()) == ["0", "1", "2"]
+
+
+def test_reports_go_to_their_own_destinations(spark: SparkSession, data_root: str, tmp_path: Path) -> None:
+    base = base_table(spark, f"{data_root}/odd")
+    places = {name: {"path": str(tmp_path / name)} for name in mv.REPORT_NAMES}
+    written = mv.export_reports(base, "json", places)
+    expected = mv.genre_reports(mv.clean_movie_genres(base))
+    for name in mv.REPORT_NAMES:
+        back = table_scan(spark, name, "json", **places[name])
+        assert set(back.columns) == set(expected[name].columns)
+        assert back.count() == written[name] == expected[name].count() > 0
+
+
 def test_a_partitioned_snapshot_replaces_all_partitions(spark: SparkSession, tmp_path: Path) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

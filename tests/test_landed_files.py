@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cinestat.plans import landing
-from cinestat.schema import MOVIE_COLUMNS
+from cinestat.schema import MISSING_MARKERS, MOVIE_COLUMNS, SURVIVOR_ORDER
 from tests.compare import assert_rows_match
 
 
@@ -53,3 +53,38 @@ def test_file_parse_report_counts(spark, data_root, folder):
         for r in landing.file_parse_report(spark, data_dir).collect()
     }
     assert got == counts
+
+
+def test_loaded_files_keep_every_record(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    expected, _ = python_parse(data_dir)
+    rows = landing.load_catalog_files(spark, data_dir).select("file_name", "title", "homepage").collect()
+    at = [2 + MOVIE_COLUMNS.index(c) for c in ("title", "homepage")]
+    marked = [(r[0], *[None if r[i] in MISSING_MARKERS else r[i] for i in at]) for r in expected]
+    assert_rows_match([tuple(r) for r in rows], marked)
+
+
+def test_version_history_matches_a_walk_over_the_landings(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    typed = landing.typed_landed_records(spark, landing.catalog_files(spark, data_dir), str(tmp_path / "files"))
+
+    def rank(row):
+        return tuple((row[c] is not None, row[c]) if row[c] is not None else (False,) for c in SURVIVOR_ORDER)
+
+    best = {}
+    for row in typed.collect():
+        key = (row["id"], row["landed_at"])
+        if key not in best or rank(row) > rank(best[key]):
+            best[key] = row
+    versions = {}
+    for (id_, landed), row in sorted(best.items(), key=lambda kv: kv[0]):
+        content = tuple(row[c] for c in MOVIE_COLUMNS)
+        history = versions.setdefault(id_, [])
+        if not history or history[-1][1] != content:
+            history.append((landed, content))
+    expected = []
+    for id_, history in versions.items():
+        ends = [start for start, _ in history[1:]] + [None]
+        expected += [(id_, start, end, end is None) for (start, _), end in zip(history, ends)]
+    got = landing.movie_version_history(spark, data_dir).select("id", "valid_from", "valid_to", "is_current").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))

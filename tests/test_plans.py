@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from cinestat.operators import summaries as S
 from cinestat.plans import movies as mv
 from cinestat.plans import reports
@@ -35,6 +37,21 @@ def test_top_k_per_genre_limits_before_shuffle(spark, data_root):
     assert re.search(r"WindowGroupLimit \[genre.*rank\(.*10, Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.release_month_calendar,
+        reports.status_breakdown_by_year,
+        reports.adult_share_by_genre,
+        reports.original_language_share,
+    ],
+)
+def test_catalogue_reports_do_not_read_overviews(spark, data_root, report):
+    plan = report(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Project [id#" in line]
+    assert scans and "overview" not in " ".join(scans)
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     base = base_table(spark, f"{data_root}/odd")
     results = []

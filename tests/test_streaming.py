@@ -76,3 +76,9 @@ def test_stream_ingest_restart(spark, tmp_path):
 
     published = spark.read.parquet(reports["genre_distribution"])
     assert published.count() > 0
+
+    # Files that landed before bring nothing new, so the reports are left as they are.
+    before = set(published.inputFiles())
+    stage(spark, WAVE_TWO[:1], source)
+    S.start_landing_stream(spark, source, store, checkpoint, report_targets=reports).awaitTermination()
+    assert set(spark.read.parquet(reports["genre_distribution"]).inputFiles()) == before
