@@ -348,8 +348,8 @@ def genre_token_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre tokens of the base table that differ only by whitespace.
 
     Tokens are lower-cased, as in all reports. Each group is keyed by the token with all
-    whitespace (including no-break spaces) removed; only keys spelled in more than one way are listed, with the
-    spellings and the number of token rows.
+    whitespace (including no-break spaces) removed; only keys spelled in more than one way
+    are listed, with the spellings and the number of token rows.
     """
     base = base_table(spark, data_dir).where(F.col("genres").isNotNull())
     tokens = base.select(F.explode(genre_tokens("genres")).alias("genre"))
