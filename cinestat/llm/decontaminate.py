@@ -8,7 +8,8 @@ are compared in full.
 
 Documents are read once. A task keeps only runs of neighbouring shingles that items also
 have and that are long enough for a window. Equal runs are joined once, so a passage in a
-third of all documents costs one probe, not one for each document.
+third of all documents costs one probe, not one for each document. Long runs are cut into
+overlapping pieces, so a row stays small even if a whole document comes from an item.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from cinestat.llm.words import ALPHANUMERIC, signed, split_words, text_chunks
 from cinestat.session import cut_lineage
 
 SHINGLE = 3
+#: Longer runs are cut into overlapping pieces in which this many windows start.
+STARTS = 64
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -64,7 +67,7 @@ def _runs(known: np.ndarray, rows: np.ndarray, least: int) -> tuple[np.ndarray,
 
 def _document_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Per document: n_words and the runs of shingles that items may have."""
-    least = {r["size"]: r["least"] for r in windows.groupBy("size").agg(F.min(F.size("shingles")).alias("least")).collect()}
+    sizes = windows.groupBy("size").agg(F.min(F.size("shingles")).alias("least"), F.max(F.size("shingles")).alias("most")).collect()
     shingles = windows.select(F.explode("shingles").alias("shingle")).distinct()
     bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(shingles, "shingle"))
     run = pa.struct([("size", pa.int32()), ("start", pa.int32()), ("shingles", pa.list_(pa.int64()))])
@@ -75,13 +78,15 @@ def _document_runs(docs: DataFrame, windows: DataFrame) -> DataFrame:
                 words = split_words(part.column("text"), ALPHANUMERIC)
                 found: list[list[dict]] = [[] for _ in range(part.num_rows)]
                 rows = words.rows
-                for size, shortest in least.items():
+                for size, shortest, longest in sizes:
                     at, hashes = words.windows(size)
                     if not len(at):
                         continue
                     for a, b in zip(*_runs(may_contain(bitmap.value, hashes), rows[at], shortest), strict=True):
                         r = rows[at[a]]
-                        found[r].append({"size": size, "start": at[a] - words.first[r], "shingles": signed(hashes[a:b])})
+                        for c in range(a, b - shortest + 1, STARTS):
+                            piece = signed(hashes[c : min(b, c + STARTS + longest - 1)])
+                            found[r].append({"size": size, "start": at[c] - words.first[r], "shingles": piece})
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(found, pa.list_(run))],
                     names=["doc_id", "n_words", "runs"],

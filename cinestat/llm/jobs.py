@@ -42,7 +42,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85).drop("row_key")
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=85).drop("row_key", "leads")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,15 +45,23 @@ APART_LABELS = frozenset(
     "cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Class names and ids of a site's header; inside an article a header holds its title.
+HEADER_LABELS = frozenset("header site-header page-header".split())
+#: Elements that hold the whole page; their labels describe its layout.
+WHOLE = frozenset("html body main".split())
 SMOOTHING = np.array([1.0, 2.0, 1.0]) / 4
 THRESHOLD = 0.5
 
 
 def _is_apart(name: str, attributes: str, path: list[str]) -> bool:
-    if name in APART or (name == "header" and "article" not in path and "main" not in path):
+    if name in WHOLE:
+        return False
+    labels = " ".join(m[1].strip("\"'") for m in LABEL.finditer(attributes)).lower().split()
+    if (name == "header" or not HEADER_LABELS.isdisjoint(labels)) and "article" not in path and "main" not in path:
         return True
-    labels = " ".join(m[1] for m in LABEL.finditer(attributes)).lower()
-    return bool(labels) and not APART_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
+    # "has-sidebar" names the layout around a sidebar, not the sidebar.
+    words = (w for label in labels if not label.startswith(("has-", "with-", "no-")) for w in re.split(r"[^a-z]+", label))
+    return name in APART or not APART_LABELS.isdisjoint(words)
 
 
 def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], int, str]]:

@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     ``docs`` has columns doc_id (integer) and text; others are ignored. Output, one row per
     input row: doc_id, n_shingles, component_id (the smallest doc_id reachable over links),
-    kept (doc_id = component_id) and row_key (``row_key`` of the row).
+    kept (doc_id = component_id), row_key (``row_key`` of the row) and leads (whether the row
+    stands for its group; unlike kept, true for one text only even where texts share a doc_id).
 
     A pair at the limit shares no band with probability below 1e-6. Null and blank texts
     have an empty set and are linked with nothing. Repeated rows are copies of each other
@@ -220,17 +221,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = rest.select(F.greatest("a_set_id", "b_set_id").alias("u"), F.least("a_set_id", "b_set_id").alias("v")).distinct()
     links = links.unionByName(_confirmed(rest, sets, percent))
 
-    rooted = classes.select("set_id", "doc_id").join(
-        connected_components(links).withColumnRenamed("node", "set_id"), "set_id"
-    )
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    owners = classes.select("set_id", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key").alias("owner"))
+    rooted = owners.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id")
+    smallest = rooted.groupBy("root").agg(F.min("owner").alias("smallest"))
     linked = rooted.join(smallest, "root").select("set_id", "smallest")
-    labels = classes.select("set_id", "doc_id").join(linked, "set_id", "left")
-    labels = labels.select("set_id", F.coalesce("smallest", "doc_id").alias("component_id"))
+    labels = owners.join(linked, "set_id", "left").select("set_id", F.coalesce("smallest", "owner").alias("owner"))
+    labels = labels.select("set_id", F.col("owner.doc_id").alias("component_id"), F.col("owner.row_key").alias("leader"))
     return profiles.join(labels, "set_id", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("set_id").isNull() | F.col("component_id").isNull()).alias("kept"),
         "row_key",
+        F.coalesce(F.col("row_key") == F.col("leader"), F.lit(True)).alias("leads"),
     )

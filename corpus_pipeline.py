@@ -40,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles; repeated rows go too."""
-    single = _without(docs, near_duplicates(docs).where("not kept").select("row_key"))
+    single = _without(docs, near_duplicates(docs).where("not leads").select("row_key"))
     return single.withColumn("row_key", row_key()).dropDuplicates(["row_key"]).select(*docs.columns)
 
 

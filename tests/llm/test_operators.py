@@ -66,6 +66,23 @@ def test_near_duplicates_match_brute_force(spark: SparkSession) -> None:
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {d: (len(sets[d]), root[d]) for d in sets}
 
 
+def test_one_text_leads_each_group_even_if_ids_repeat(spark: SparkSession) -> None:
+    base = plain(1, 200)
+    rows = [(5, " ".join(base)), (5, " ".join(base[:-1])), (5, " ".join(base)), (None, " ".join(base[1:])), (5, " ".join(plain(2, 90)))]
+    got = near_duplicates(corpus(spark, rows)).collect()
+    assert {r["component_id"] for r in got} == {5}
+    assert len({r["row_key"] for r in got if r["leads"]}) == 2
+    assert sorted(r["n_shingles"] for r in got if r["leads"])[0] == 86
+
+
+def test_long_passages_of_an_item_are_hit_whole(spark: SparkSession) -> None:
+    item, short = plain(5, 700), plain(6, 4)
+    rows = [(1, " ".join(["a"] + item + ["b"] + short)), (2, " ".join(item[300:] + ["c"] + item[:309])), (3, " ".join(item * 3))]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in benchmark_hits(corpus(spark, rows), items).collect()}
+    assert got == {1: (704, ["1", "2"]), 2: (709, ["1"]), 3: (2100, ["1"])}
+
+
 def test_benchmark_hits_match_brute_force(spark: SparkSession) -> None:
     items = [(i, " ".join(prose(100 + i, 25))) for i in range(6)] + [(7, "tiny item"), (8, "..."), (9, None), (10, "solo")]
     rows = []
@@ -120,6 +137,11 @@ def test_main_text_leaves_page_furniture_out() -> None:
         "<div id=comments><p>I liked it, a lot. Thanks!</div></main><script>'</p>'</script><footer>&copy; x, y.</footer>"
     )
     assert main_text(page) == "Head\nFirst & long sentence, with marks.\nSecond; one."
+    layout = (
+        "<body class='has-ads sidebar'><div id=header><p>Site name.</div><div class='page with-sidebar'><article>"
+        "<div class=header><h1>Head</h1></div><p>One, two.</article></div></body>"
+    )
+    assert main_text(layout) == "Head\nOne, two."
     assert main_text(None) == main_text("") == main_text("<br><p>") == ""
 
 
@@ -175,6 +197,23 @@ def test_odd_and_missing_rows_are_kept(spark: SparkSession, rows: list[tuple]) -
     assert benchmark_hits(docs, items).count() == n
     assert quality_rules(docs.withColumnRenamed("row", "source")).count() == n
     assert score_texts(docs, docs).count() == n
+    messages = docs.selectExpr("doc_id conv_id", "doc_id turn", "text role", "text", "row", "row parent")
+    assert rebuild_conversations(messages).count() == n
     pages = docs.selectExpr("doc_id page_id", "text url", "text html", "row")
     assert extract_main_text(pages).count() == n
     assert judge_urls(pages, rule_table(spark)).count() == n
+
+
+@pytest.mark.parametrize("rows", [ODD, []])
+def test_learned_scores_cover_odd_and_missing_rows(spark: SparkSession, rows: list[tuple]) -> None:
+    known = [(1000 + i, " ".join(plain(i, 60) + ["vilest"] * (i % 2))) for i in range(40)] if rows else []
+    docs = corpus(spark, rows + known)
+    labels = spark.createDataFrame(
+        [(1000 + i, i % 2, i % 2) for i in range(40)] + [(None, 1, 1), (1, None, None), (1001, 1, 1)],
+        "doc_id long, label int, toxic int",
+    )
+    scores = score_quality(docs, labels).collect()
+    assert len(scores) == len(rows + known) and all(0 <= r["score"] <= 1 for r in scores)
+    grades = grade_toxicity(docs, labels).collect()
+    assert len(grades) == len(rows + known) and all(0 <= r["severity"] <= 3 for r in grades)
+    assert without_toxic(docs, labels).columns == docs.columns
