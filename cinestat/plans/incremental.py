@@ -13,7 +13,7 @@ from cinestat.plans.cleaning import base_table
 from cinestat.plans.ingest import typed_export
 from cinestat.plans.landing import catalog_files, typed_landed_records
 from cinestat.schema import MOVIE_COLUMNS
-from cinestat.session import work_path
+from cinestat.session import scratch_folder, work_path
 from cinestat.sources.landed_files import LANDING_COLUMNS, distinct_landings
 
 
@@ -139,8 +139,9 @@ class FileLoadLedger:
         firsts.write.parquet(f"{self.root}/chosen/run={run}")
         firsts = self.spark.read.parquet(f"{self.root}/chosen/run={run}")
         chosen = distinct_landings(files).join(firsts, list(LANDING_COLUMNS), "left_semi")
-        typed = typed_landed_records(self.spark, chosen, f"{self.root}/staging/run={run}")
-        typed.write.mode("overwrite").parquet(f"{self.root}/records/run={run}")
+        with scratch_folder(self.spark, "landed") as folder:
+            typed = typed_landed_records(self.spark, chosen, folder)
+            typed.write.mode("overwrite").parquet(f"{self.root}/records/run={run}")
         if before_commit is not None:
             before_commit()
         firsts.write.mode("overwrite").parquet(f"{self.root}/ledger/run={run}")

@@ -10,7 +10,7 @@ from cinestat.operators.clean import dedupe_by_key
 from cinestat.plans import movies as mv
 from cinestat.plans.ingest import create_base_table
 from cinestat.schema import MOVIE_COLUMNS, SURVIVOR_ORDER
-from cinestat.session import read_table, work_path
+from cinestat.session import read_table, scratch_folder, work_path
 from cinestat.sources.landed_files import (
     LANDING_COLUMNS,
     bind_columns,
@@ -21,29 +21,29 @@ from cinestat.sources.landed_files import (
 from cinestat.sources.tables import table_append
 
 STANDARD_HEADER = list(MOVIE_COLUMNS)
+#: Values that the version history shows.
+HISTORY_COLUMNS = ("vote_count", "popularity", "genres", "release_date")
 
 
 def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_files")
 
 
-def landed_records(spark: SparkSession, files: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+def landed_records(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
     """Records of every landing bound to the 23 export columns as text.
 
     Over-long records (more fields than the header) are rejected; short ones are padded
     with NULL. Columns: file_name, landed_at and the 23 export columns. ``folder`` receives
     one CSV file per landing (see ``parse_landings``).
     """
-    records = parse_landings(spark, files, folder, mode)
+    records = parse_landings(spark, files, folder)
     kept = records.where(F.col("field_count") <= F.col("width"))
     return bind_columns(kept).select(*LANDING_COLUMNS, *MOVIE_COLUMNS)
 
 
-def typed_landed_records(
-    spark: SparkSession, files: DataFrame, folder: str, mode: str = "errorifexists"
-) -> DataFrame:
+def typed_landed_records(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
     """Landed records typed by the export rules: file_name, landed_at and the 23 typed columns."""
-    return mv.type_export(landed_records(spark, files, folder, mode), keep=LANDING_COLUMNS)
+    return mv.type_export(landed_records(spark, files, folder), keep=LANDING_COLUMNS)
 
 
 def parse_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def load_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     the returned rows both read that folder.
     """
     root = work_path(spark, "landed-load")
-    typed = typed_landed_records(spark, catalog_files(spark, data_dir), f"{root}/files")
-    typed.write.mode("overwrite").parquet(f"{root}/typed")
+    with scratch_folder(spark, "landed") as folder:
+        typed_landed_records(spark, catalog_files(spark, data_dir), folder).write.parquet(f"{root}/typed")
     staged = spark.read.parquet(f"{root}/typed")
     table = create_base_table(spark, root)
     table_append(staged.select(*MOVIE_COLUMNS), table)
@@ -125,22 +125,18 @@ def version_history(records: DataFrame) -> DataFrame:
     record differs from the previous landing's in any non-id column (NULL equals NULL).
     """
     kept = dedupe_by_key(records, ["id", "landed_at"], SURVIVOR_ORDER)
-    content = F.struct(*[F.col(c) for c in MOVIE_COLUMNS if c != "id"])
+    # A digest stands for the content, so that an id with very many landings sorts narrow rows.
+    content = F.to_json(F.struct(*[F.col(c) for c in MOVIE_COLUMNS if c != "id"]), {"ignoreNullFields": "false"})
     by_landing = Window.partitionBy("id").orderBy("landed_at")
-    changes = kept.withColumn("_content", content).withColumn("_prev", F.lag("_content").over(by_landing))
-    starts = changes.where(F.col("_prev").isNull() | ~F.col("_content").eqNullSafe(F.col("_prev")))
+    narrow = kept.select("id", "landed_at", F.sha2(content, 256).alias("_content"), *HISTORY_COLUMNS)
+    changes = narrow.withColumn("_prev", F.lag("_content").over(by_landing))
+    starts = changes.where(F.col("_prev").isNull() | (F.col("_content") != F.col("_prev")))
     return starts.select(
         "id",
         F.col("landed_at").alias("valid_from"),
         F.lead("landed_at").over(by_landing).alias("valid_to"),
-        "vote_count",
-        "popularity",
-        "genres",
-        "release_date",
-    ).select(
-        "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-        "vote_count", "popularity", "genres", "release_date",
-    )
+        *HISTORY_COLUMNS,
+    ).select("id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *HISTORY_COLUMNS)
 
 
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

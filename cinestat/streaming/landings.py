@@ -30,6 +30,7 @@ from cinestat.operators.clean import dedupe_by_key
 from cinestat.plans import movies as mv
 from cinestat.plans.landing import typed_landed_records
 from cinestat.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, SURVIVOR_ORDER
+from cinestat.session import scratch_folder
 from cinestat.sources.landed_files import distinct_landings
 
 LANDING_SCHEMA = "file_name string, landed_at timestamp, body string"
@@ -101,9 +102,9 @@ class LandingBatchProcessor:
             late.write.mode("overwrite").parquet(f"{store.path('quarantine')}/batch={batch_id}")
 
             files = landings.join(loaded.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-            staging = f"{store.path('staging')}/batch={batch_id}"
-            typed = typed_landed_records(spark, files, staging, mode="overwrite")
-            typed.write.mode("overwrite").parquet(f"{store.path('records')}/batch={batch_id}")
+            with scratch_folder(spark, "landed") as folder:
+                typed = typed_landed_records(spark, files, folder)
+                typed.write.mode("overwrite").parquet(f"{store.path('records')}/batch={batch_id}")
             records = spark.read.parquet(f"{store.path('records')}/batch={batch_id}")
 
             self._genre_increments(spark, records, batch_id)
@@ -158,16 +159,20 @@ def start_landing_stream(
     store: LandingStore,
     checkpoint: str,
     report_targets: dict[str, str] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     late_after_days: int = 3,
 ) -> StreamingQuery:
-    """Start the landing stream over a source folder of landing rows (Parquet files)."""
-    stream = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Start the landing stream over a source folder of landing rows (Parquet files).
+
+    Landings within a batch may come in any order, but later batches must hold later
+    landings. A batch therefore takes all new files, unless ``files_per_batch`` limits it for
+    a source whose files arrive in landing order.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(LandingBatchProcessor(store, late_after_days, report_targets)).option(
         "checkpointLocation", checkpoint
     )

@@ -42,7 +42,8 @@ WAVE_TWO = [
 
 
 def stage(spark, rows, source):
-    spark.createDataFrame(rows, S.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    # Several files, in no order of landing.
+    spark.createDataFrame(rows[::-1], S.LANDING_SCHEMA).repartition(3).write.mode("append").parquet(source)
 
 
 def test_stream_ingest_restart(spark, tmp_path):
