@@ -2,13 +2,15 @@
 
 Basic rules reject texts that are very short or mostly repeat themselves. Then lines are
 normalised and hashed, and each line's documents are counted per host: a line on more than
-``line_limit`` documents of one host is page furniture and is removed. A document that
-keeps too few of its words is rejected.
-
-Copies of one document are not page furniture. Each document therefore carries a
-fingerprint, its smallest window hash, which copies and near copies mostly share. A line
-counts once for each fingerprint, and fewer than half as many fingerprints as documents
-mean that copies spread the line. Choosing one of the copies is left to deduplication.
+``line_limit`` documents of one host is page furniture and is not counted. A
+document that keeps too few of its words is rejected.
+
+Copies of one document are not page furniture. Each line therefore has a fingerprint, its
+smallest window hash, which an edited line mostly shares with the original, and a document
+has the fingerprint of all its lines. Near copies mostly agree in it, but pages of one
+template differ as soon as one line is their own, however short. A line counts once for
+each fingerprint, and fewer than half as many fingerprints as distinct texts mean that
+copies spread the line. Choosing one of the copies is left to deduplication.
 """
 
 from __future__ import annotations
@@ -46,55 +48,100 @@ def _repeated_words(windows: Column) -> Column:
     )
 
 
+def _normal(line: Column) -> Column:
+    """A line without case and repeated white space."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+
+
+def _windows(words: Column) -> Column:
+    """Hash of each run of REPEATED words; empty for fewer words."""
+    window = lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(REPEATED)))
+    at = F.sequence(F.lit(0), F.size(words) - REPEATED)
+    return F.when(F.size(words) >= REPEATED, F.transform(at, window)).otherwise(F.array().cast("array<long>"))
+
+
+def _host() -> Column:
+    return F.coalesce(F.col("source").cast("string"), F.lit(""))
+
+
+def _row() -> Column:
+    """Identity of a row by all that its verdict depends on; repeated rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text", _host())
+
+
 def _measured(docs: DataFrame) -> DataFrame:
-    """Per document: word and line measures, its fingerprint, and its lines as (hash, words)."""
+    """Per document: word and line measures, hashes of its text and of its lines' fingerprints, and its lines as (line, words)."""
     text = F.coalesce("text", F.lit(""))
     words = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"),
+        _row().alias("row"),
+        _host().alias("host"),
+        F.xxhash64(text).alias("body"),
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("lines"),
     )
-    at = F.sequence(F.lit(0), F.size("words") - REPEATED)
-    window = lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(REPEATED)))
+    split = F.transform(
+        F.transform("lines", _normal), lambda x: F.struct(F.xxhash64(x).alias("line"), F.split(x, " ").alias("words"))
+    )
+    hashed = F.transform(
+        split,
+        lambda x: F.struct(
+            x["line"].alias("line"),
+            F.size(x["words"]).alias("words"),
+            F.coalesce(F.array_min(_windows(x["words"])), x["line"]).alias("least"),
+        ),
+    )
     shingled = words.select(
-        "doc_id",
+        "row",
         "host",
+        "body",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("words") >= REPEATED, F.transform(at, window)).otherwise(F.array().cast("array<long>")).alias("windows"),
-        F.transform(
-            "lines",
-            lambda x: F.struct(
-                F.xxhash64(F.trim(F.regexp_replace(F.lower(x), r"\s+", " "))).alias("line"),
-                F.regexp_count(x, F.lit(WORD)).alias("words"),
-            ),
-        ).alias("lines"),
+        _windows(F.col("words")).alias("windows"),
+        hashed.alias("lines"),
     )
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     return shingled.select(
-        "doc_id",
+        "row",
         "host",
+        "body",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         F.when(repeats, _repeated_words(F.col("windows"))).otherwise(0).alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.lit(0)).alias("fingerprint"),
-        "lines",
+        F.xxhash64(F.array_sort(F.array_distinct(F.col("lines.least")))).alias("fingerprint"),
+        F.transform("lines", lambda x: x.dropFields("least")).alias("lines"),
     )
 
 
-def quality_rules(
-    docs: DataFrame,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-    line_limit: int = 20,
-    min_left_percent: int = 30,
+def _judged(
+    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, line_limit: int = 20, min_left_percent: int = 30
 ) -> DataFrame:
+    """Per distinct row: its measures and its verdict."""
+    rows = cut_lineage(_measured(docs).withColumn("number", F.monotonically_increasing_id()))
+    lines = rows.select("row", "number", "host", F.explode("lines").alias("x")).select("row", "number", "host", "x.*")
+    per_document = rows.select("host", "fingerprint", "body", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
+    spread = per_document.distinct().groupBy("host", "line", "fingerprint").agg(F.count(F.lit(1)).alias("texts"))
+    counts = spread.groupBy("host", "line").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("pages"))
+    furniture = counts.where((F.col("pages") > line_limit) & (2 * F.col("pages") >= F.col("texts")))
+    removed = lines.join(furniture.select("host", "line"), ["host", "line"]).groupBy("row", "number")
+    removed = removed.agg(F.sum("words").alias("n_removed")).drop("number")
+    judged = rows.drop("lines", "host", "fingerprint", "body", "number").dropDuplicates(["row"])
+    judged = judged.join(removed.dropDuplicates(["row"]), "row", "left").withColumns(
+        {
+            "base_failed": (F.col("n_words") < min_words)
+            | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
+            "n_left_words": F.col("n_words") - F.coalesce("n_removed", F.lit(0)),
+        }
+    )
+    kept = ~F.col("base_failed") & (100 * F.col("n_left_words") >= min_left_percent * F.col("n_words"))
+    return judged.withColumn("kept", kept).drop("n_removed")
+
+
+def quality_rules(docs: DataFrame, **options: int) -> DataFrame:
     """Judge every document by its own measures and by how much of it is page furniture.
 
     ``docs`` has doc_id, text and source (the host; null counts as one host of its own);
@@ -104,22 +151,9 @@ def quality_rules(
 
     Null and blank texts have no words, so they fail the minimum. Lines are compared
     without case and repeated white space; a line repeated in one document counts once for
-    it but is removed everywhere.
+    it but is removed everywhere. ``options`` are the limits of ``_judged``.
     """
-    rows = cut_lineage(_measured(docs).withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", "host", "fingerprint", F.explode("lines").alias("x")).select("row", "host", "fingerprint", "x.*")
-    per_document = rows.select("host", "fingerprint", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
-    spread = per_document.groupBy("host", "line", "fingerprint").agg(F.count(F.lit(1)).alias("documents"))
-    counts = spread.groupBy("host", "line").agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("bodies"))
-    furniture = counts.where((F.col("bodies") > line_limit) & (2 * F.col("bodies") >= F.col("documents")))
-    removed = lines.join(furniture.select("host", "line"), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed"))
-    judged = rows.drop("lines", "host", "fingerprint").join(removed, "row", "left")
-    judged = judged.withColumns(
-        {
-            "base_failed": (F.col("n_words") < min_words)
-            | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
-            "n_left_words": F.col("n_words") - F.coalesce("removed", F.lit(0)),
-        }
-    )
-    kept = ~F.col("base_failed") & (100 * F.col("n_left_words") >= min_left_percent * F.col("n_words"))
-    return judged.withColumn("kept", kept).drop("row", "removed")
+    judged = _judged(docs, **options)
+    texts = docs.select(_row().alias("row"), F.col("doc_id").cast("long")).join(judged, "row")
+    measures = [c for c in judged.columns if c not in ("row",)]
+    return texts.select("doc_id", *measures)

@@ -120,6 +120,20 @@ def test_line_rules_remove_furniture_but_not_copies(spark: SparkSession) -> None
     assert kept == {d for d, _ in normal + copies}
 
 
+def test_thin_pages_of_one_template_are_rejected_but_near_copies_are_not(spark: SparkSession) -> None:
+    thin = []
+    for template in range(12):
+        menu = [" ".join(plain(7000 + 10 * template + i, 20)) for i in range(6)]
+        thin += [(1000 * template + i, "\n".join([*menu, " ".join(plain(1000 * template + i, 30))]), f"h{template}") for i in range(40)]
+    article, copies = [plain(8000 + i, 80) for i in range(5)], []
+    for i in range(60):
+        edited = [list(line) for line in article]
+        edited[i % 5][i] = f"new{i}"
+        copies.append((90_000 + i, "\n".join(map(" ".join, edited)), "copies"))
+    docs = spark.createDataFrame(thin + copies, "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in quality_rules(docs).where("kept").collect()} == {d for d, _, _ in copies}
+
+
 def test_url_rules_prefer_the_longest(spark: SparkSession) -> None:
     urls = ["http://A.example.COM/en/x", "http://www.example.com/en/", "http://x.net/fr", "http://x.net/fr/?q", "net/fr/", None]
     got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rule_table(spark)).collect()
