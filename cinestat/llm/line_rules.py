@@ -2,7 +2,7 @@
 
 Basic rules reject texts that are very short or mostly repeat themselves. Then lines are
 normalised and hashed, and each line's documents are counted per host: a line on more than
-``line_limit`` documents of one host is page furniture and is not counted. A
+``line_limit`` documents of one host is page furniture and is removed from their texts. A
 document that keeps too few of its words is rejected.
 
 Copies of one document are not page furniture. Each line therefore has a fingerprint, its
@@ -120,7 +120,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def _judged(
     docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, line_limit: int = 20, min_left_percent: int = 30
 ) -> DataFrame:
-    """Per distinct row: its measures and its verdict."""
+    """Per distinct row: its measures, its verdict and the hashes of its removed lines (null if there are none)."""
     rows = cut_lineage(_measured(docs).withColumn("number", F.monotonically_increasing_id()))
     lines = rows.select("row", "number", "host", F.explode("lines").alias("x")).select("row", "number", "host", "x.*")
     per_document = rows.select("host", "fingerprint", "body", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
@@ -128,7 +128,7 @@ def _judged(
     counts = spread.groupBy("host", "line").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("pages"))
     furniture = counts.where((F.col("pages") > line_limit) & (2 * F.col("pages") >= F.col("texts")))
     removed = lines.join(furniture.select("host", "line"), ["host", "line"]).groupBy("row", "number")
-    removed = removed.agg(F.sum("words").alias("n_removed")).drop("number")
+    removed = removed.agg(F.sum("words").alias("n_removed"), F.collect_set("line").alias("removed")).drop("number")
     judged = rows.drop("lines", "host", "fingerprint", "body", "number").dropDuplicates(["row"])
     judged = judged.join(removed.dropDuplicates(["row"]), "row", "left").withColumns(
         {
@@ -141,19 +141,31 @@ def _judged(
     return judged.withColumn("kept", kept).drop("n_removed")
 
 
+def _left_text() -> Column:
+    """The text without its removed lines; the others keep their order and white space."""
+    left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("removed", F.xxhash64(_normal(x))))
+    return F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+
+
 def quality_rules(docs: DataFrame, **options: int) -> DataFrame:
-    """Judge every document by its own measures and by how much of it is page furniture.
+    """Judge every document by its own measures and by how much of it is page furniture, and remove the furniture.
 
     ``docs`` has doc_id, text and source (the host; null counts as one host of its own);
     other columns are ignored. Output, one row per input row, repeated rows too: doc_id,
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_left_words
-    (words outside removed lines) and kept.
+    (words outside removed lines), kept and text (without the removed lines).
 
     Null and blank texts have no words, so they fail the minimum. Lines are compared
     without case and repeated white space; a line repeated in one document counts once for
     it but is removed everywhere. ``options`` are the limits of ``_judged``.
     """
     judged = _judged(docs, **options)
-    texts = docs.select(_row().alias("row"), F.col("doc_id").cast("long")).join(judged, "row")
-    measures = [c for c in judged.columns if c not in ("row",)]
-    return texts.select("doc_id", *measures)
+    texts = docs.select(_row().alias("row"), F.col("doc_id").cast("long"), "text").join(judged, "row")
+    measures = [c for c in judged.columns if c not in ("row", "removed")]
+    return texts.select("doc_id", *measures, _left_text().alias("text"))
+
+
+def without_furniture(docs: DataFrame, **options: int) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, all columns kept, their texts without removed lines."""
+    kept = _judged(docs, **options).where("kept").select("row", "removed")
+    return docs.withColumn("row", _row()).join(kept, "row").withColumn("text", _left_text()).select(*docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinestat.llm.decontaminate import benchmark_hits
 from cinestat.llm.jobs import piece_model_path
-from cinestat.llm.line_rules import quality_rules
+from cinestat.llm.line_rules import without_furniture
 from cinestat.llm.near_duplicates import near_duplicates, row_key
 from cinestat.llm.pieces import encode_documents, load_pieces
 from cinestat.llm.toxicity import without_toxic
@@ -29,8 +29,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or hold little but page furniture."""
-    return _without(docs, quality_rules(_keyed(docs)).where("not kept").select(F.col("doc_id").alias("row_key")))
+    """Drop documents that are too short, repeat themselves or hold little but page furniture; remove it from the others."""
+    left = without_furniture(docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+import corpus_pipeline
 from cinestat.llm.decontaminate import benchmark_hits
 from cinestat.llm.language_model import fit_pairs, score_texts
-from cinestat.llm.line_rules import quality_rules
+from cinestat.llm.line_rules import quality_rules, without_furniture
 from cinestat.llm.main_text import extract_main_text, main_text
 from cinestat.llm.near_duplicates import near_duplicates
 from cinestat.llm.pieces import decode_ids, encode_documents, load_pieces
@@ -134,6 +135,20 @@ def test_thin_pages_of_one_template_are_rejected_but_near_copies_are_not(spark:
     assert {r["doc_id"] for r in quality_rules(docs).where("kept").collect()} == {d for d, _, _ in copies}
 
 
+def test_furniture_lines_leave_the_text(spark: SparkSession) -> None:
+    own = {i: [" ".join(plain(i, 60)), "", f"  Last  line {i}"] for i in range(30)}
+    rows = [(i, "\n".join([a, "Home |  About us", b, "HOME | about us", c]), "h", i) for i, (a, b, c) in own.items()]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string, n_chars long")
+    expected = sorted((i, "\n".join(own[i])) for i in [*own, 0])
+    judged = quality_rules(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in judged) == expected
+    assert {r["n_words"] - r["n_left_words"] for r in judged} == {8}
+    assert without_furniture(docs).columns == docs.columns
+    left = corpus_pipeline.apply_quality_rules(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == expected
+    assert all(r["n_chars"] == len(r["text"]) for r in left)
+
+
 def test_url_rules_prefer_the_longest(spark: SparkSession) -> None:
     urls = ["http://A.example.COM/en/x", "http://www.example.com/en/", "http://x.net/fr", "http://x.net/fr/?q", "net/fr/", None]
     got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rule_table(spark)).collect()
