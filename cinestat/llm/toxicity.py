@@ -192,11 +192,14 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, **options: float) -> Data
     return docs.mapInArrow(run, "doc_id long, severity double, toxic boolean")
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, **options: float) -> DataFrame:
-    """The rows of ``docs`` that ``grade_toxicity`` finds clean, all columns kept, without a shuffle."""
+def without_toxic(docs: DataFrame, labels: DataFrame, training: DataFrame | None = None, **options: float) -> DataFrame:
+    """The rows of ``docs`` that ``grade_toxicity`` finds clean, all columns kept, without a shuffle.
+
+    ``training`` holds the labelled texts, for ``docs`` that have lost some of them; by default they are in ``docs``.
+    """
     if docs.isEmpty():
         return docs
-    model = docs.sparkSession.sparkContext.broadcast(fit_severity(docs, labels, **options))
+    model = docs.sparkSession.sparkContext.broadcast(fit_severity(docs if training is None else training, labels, **options))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

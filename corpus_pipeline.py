@@ -35,8 +35,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
-    return without_toxic(docs, read_table(spark, data_dir, "labels"))
+    """Drop documents that are more likely toxic than not, learnt from all labelled documents, dropped ones too."""
+    return without_toxic(docs, read_table(spark, data_dir, "labels"), read_table(spark, data_dir, "documents"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

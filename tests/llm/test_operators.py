@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -200,6 +201,15 @@ def test_models_separate_held_out_texts(spark: SparkSession) -> None:
     assert {r["doc_id"] for r in without_toxic(docs, labels).collect()} == {i for i in range(300) if i % 3}
 
 
+def test_toxicity_is_learnt_from_documents_that_were_dropped_before(spark: SparkSession, tmp_path: Path) -> None:
+    docs = corpus(spark, [(i, " ".join(prose(i, 80) + ["vilest", f"vile{i}"] * (i % 3 == 0))) for i in range(300)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.drop_toxic(spark, docs.where("doc_id >= 200"), str(tmp_path))
+    assert {r["doc_id"] for r in left.collect()} == {i for i in range(200, 300) if i % 3}
+
+
 def test_conversations_are_rebuilt_from_quotes(spark: SparkSession) -> None:
     messages = [
         (1, 0, "a", "Shall we meet?\nOn Monday."),
