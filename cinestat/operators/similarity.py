@@ -8,7 +8,7 @@ then scored with their exact Jaccard similarity, so no output depends on a hash.
 
 With ``bands`` bands of ``rows`` hashes, a pair of similarity J becomes a candidate with
 probability 1 - (1 - J**rows)**bands: for the defaults (20 bands of 10) that is above 0.999
-at J = 0.9 and about 0.0001 at J = 0.3. All words are signed; long bands keep unrelated
+at J = 0.9, 0.90 at J = 0.8, 0.44 at J = 0.7 and about 0.0001 at J = 0.3. All words are signed; long bands keep unrelated
 texts apart that share only common words.
 """
 
