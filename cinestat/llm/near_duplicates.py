@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     kept (doc_id = component_id), row_key (``row_key`` of the row) and leads (whether the row
     stands for its group; unlike kept, true for one text only even where texts share a doc_id).
 
-    A pair at the limit shares no band with probability below 1e-6. Null and blank texts
+    A pair at the limit shares no band with probability 5e-5 at 80%, and 4e-7 at 85%. Null and blank texts
     have an empty set and are linked with nothing. Repeated rows are copies of each other
     and all kept if their doc_id is the smallest. A row with a null doc_id takes its
     group's component_id, and is kept only when that is null too.
