@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm.decontaminate import benchmark_hits
+from cinestat.llm.fingerprints import fingerprint_duplicates
+from cinestat.llm.infilling import infill_documents, restored_text
 from cinestat.llm.language_model import score_texts
 from cinestat.llm.line_rules import quality_rules
 from cinestat.llm.main_text import extract_main_text
 from cinestat.llm.near_duplicates import near_duplicates
+from cinestat.llm.periodic_runs import periodic_runs
 from cinestat.llm.pieces import encode_documents, load_pieces
 from cinestat.llm.quality_model import score_quality
 from cinestat.llm.toxicity import grade_toxicity
@@ -96,3 +99,42 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and line measures of every document and whether the quality rules keep it."""
     return quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic word runs of every document: their number, the one with the most repeats, and digests.
+
+    The digests cover all runs, one line each, and the text without its repetitions.
+    """
+    repeats = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    # Runs come by start and period, so the first of several equal ones stays.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(repeats(x, best), x).otherwise(best))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    found = periodic_runs(docs).withColumn("most", most)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and part lengths of every document's fill-in-the-middle example, with digests of it and of the restored text."""
+    examples = infill_documents(read_table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def fingerprint_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return fingerprint_duplicates(read_table(spark, data_dir, "documents"))

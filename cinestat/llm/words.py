@@ -1,7 +1,7 @@
 """Vectorised word splitting and hashing over Arrow text columns.
 
 Text is read as UTF-8 bytes, a few megabytes at a time, so that one NumPy call handles
-many documents and memory stays bounded whatever the batch size. Only A-Z are
+many documents and memory stays bounded whatever the batch size. At most A-Z are
 lower-cased. A word's identity is a 64-bit hash of its bytes.
 """
 
@@ -85,13 +85,13 @@ def text_chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) ->
         at = stop
 
 
-def split_words(texts: pa.Array, inside: np.ndarray = SPACED) -> Words:
-    """Split and hash the words of a text column; a null has none."""
+def split_words(texts: pa.Array, inside: np.ndarray = SPACED, lower: bool = True) -> Words:
+    """Split and hash the words of a text column; a null has none. ``lower`` makes A-Z lower case."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    data = _LOWER[raw]
+    data = _LOWER[raw] if lower else raw
     word = np.zeros(len(data) + 2, dtype=bool)
     word[1:-1] = inside[data]
     opens, closes = word[1:-1] & ~word[:-2], word[1:-1] & ~word[2:]
