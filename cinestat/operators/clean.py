@@ -68,8 +68,9 @@ def measure_stats(
     cols: Sequence[str] = MEASURE_COLUMNS,
     screened: Sequence[str] = SIGMA_COLUMNS,
     sigma: float = 3.0,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row of cleaning statistics from a single aggregate pass.
+    """One row of cleaning statistics from a single aggregate pass; with ``by``, one row per group.
 
     For each column ``c`` of ``cols``: ``present_c``, ``mean_c`` (over non-NULL values) and
     ``fill_c`` (the imputation value). For each screened column: ``imputed_mean_c``,
@@ -92,9 +93,9 @@ def measure_stats(
         aggs += [f"count(`{c}`) AS present_{c}", f"avg(`{c}`) AS mean_{c}", f"{fill} AS fill_{c}"]
         if c in screened:
             aggs.append(f"var_pop(`{c}`) AS var_{c}")
-    raw = df.agg(*[F.expr(a) for a in aggs])
+    raw = df.groupBy(*by).agg(*[F.expr(a) for a in aggs])
 
-    out = ["n"] + [f"{kind}_{c}" for c in cols for kind in ("present", "mean", "fill")]
+    out = [*by, "n"] + [f"{kind}_{c}" for c in cols for kind in ("present", "mean", "fill")]
     for c in screened:
         m, f = f"cast(present_{c} AS double)", f"cast(fill_{c} AS double)"
         mean_after = f"(({m} * mean_{c} + (n - {m}) * {f}) / n)"

@@ -46,6 +46,12 @@ def typed_landed_records(spark: SparkSession, files: DataFrame, folder: str) ->
     return mv.type_export(landed_records(spark, files, folder), keep=LANDING_COLUMNS)
 
 
+def first_landings(files: DataFrame) -> DataFrame:
+    """The earliest landing of every file name, with its body; later deliveries of a name are left out."""
+    firsts = dedupe_by_key(files.select(*LANDING_COLUMNS), ["file_name"], [F.col("landed_at").asc()])
+    return files.join(firsts, list(LANDING_COLUMNS), "left_semi")
+
+
 def parse_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file parsed as CSV into records of 23 text fields, bound by header name."""
     return landed_records(spark, catalog_files(spark, data_dir), work_path(spark, "landed"))

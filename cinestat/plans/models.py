@@ -1,8 +1,8 @@
 """Model-based jobs on the cleaned catalogue, trained and applied with Spark MLlib.
 
 Every model is a distributed MLlib estimator (least squares, naive Bayes, k-means), fed by
-feature columns built from Spark expressions. Training and held-out rows are chosen by a
-hash of the movie id, so splits are deterministic and need no shuffle. Genre tokens and
+feature columns built from Spark expressions. Movies whose id is divisible by 5 are held
+out of training, so splits are deterministic and need no shuffle. Genre tokens and
 overview words are hashed into a fixed number of features, so no vocabulary grows with the
 catalogue and no token is left out.
 """
@@ -34,16 +34,10 @@ GENRE_FEATURES = 512
 #: Predictions of log measures stay below this, so their exponentials fit a bigint.
 LARGEST_LOG = 40.0
 TEXT_FEATURES = 1 << 16
-HELD_OUT_SHARE = 0.2
 #: A genre is suggested only if this share of the labelled movies has it, so a model holds 200 genres at most.
 SMALLEST_GENRE_SHARE = 0.005
 
 
-def held_out(id_col: str = "id", share: float = HELD_OUT_SHARE) -> Column:
-    """True for the deterministic share of ids kept out of training."""
-    return (F.abs(F.xxhash64(F.col(id_col))) % 1000) < int(share * 1000)
-
-
 def _log1p_positive(c: str) -> Column:
     return F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)))
 
@@ -93,12 +87,16 @@ def predict_revenue(movies: DataFrame) -> DataFrame:
     """Predict revenue with a least-squares model of log revenue.
 
     ``movies`` has the columns of ``movie_features``. The model is fitted on movies whose
-    revenue was read, leaving out a held-out share. Adds ``split`` ('train', 'held_out' or
-    'unknown') and ``predicted_revenue``.
+    revenue was read, leaving out ids divisible by 5, whose revenue it never sees. Adds
+    ``split`` ('train', 'held_out' or 'unknown') and ``predicted_revenue``, which is NULL if
+    no movie is left to train on.
     """
-    split = F.when(F.col("imputed_revenue"), "unknown").when(held_out(), "held_out").otherwise("train")
+    split = F.when(F.col("imputed_revenue"), "unknown").when(F.col("id") % 5 == 0, "held_out").otherwise("train")
+    split_movies = movies.withColumns({"split": split, "log_revenue": _log1p_positive("revenue")})
+    if split_movies.where("split = 'train'").isEmpty():
+        return split_movies.select(*movies.columns, "split", F.lit(None).cast("double").alias("predicted_revenue"))
     featured = _assemble(
-        movies.withColumns({"split": split, "log_revenue": _log1p_positive("revenue")}),
+        split_movies,
         logs=["budget", "vote_count", "popularity"],
         plain=["runtime", "year"],
         flags=["imputed_budget", "imputed_vote_count", "imputed_runtime"],
@@ -123,20 +121,21 @@ def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_errors(scored: DataFrame) -> DataFrame:
     """Held-out error of predicted revenue beside that of the training mean, per genre.
 
-    Errors are root mean squares of log revenue. A movie counts in each of its genres; the
-    row with a NULL genre covers all held-out movies once.
+    Errors are root mean squares in units of revenue; a movie counts once in each of its
+    genres. Output: genre, held_out_movies, mean_rmse, model_rmse. Both errors are NULL if
+    there were no movies to train on.
     """
-    truth = _log1p_positive("revenue")
-    mean = scored.where(F.col("split") == "train").agg(F.avg(truth)).scalar()
+    revenue = F.col("revenue").cast("double")
+    mean = scored.where(F.col("split") == "train").agg(F.avg("revenue")).scalar()
     tested = scored.where(F.col("split") == "held_out").select(
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), "genre_list")).alias("genre"),
-        F.pow(truth - _log1p_positive("predicted_revenue"), 2).alias("model"),
-        F.pow(truth - mean, 2).alias("baseline"),
+        F.explode("genre_list").alias("genre"),
+        F.pow(revenue - mean, 2).alias("by_mean"),
+        F.pow(revenue - F.col("predicted_revenue"), 2).alias("by_model"),
     )
     return tested.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("movies"),
-        F.sqrt(F.avg("model")).alias("model_error"),
-        F.sqrt(F.avg("baseline")).alias("mean_error"),
+        F.count(F.lit(1)).alias("held_out_movies"),
+        F.sqrt(F.avg("by_mean")).alias("mean_rmse"),
+        F.sqrt(F.avg("by_model")).alias("model_rmse"),
     )
 
 

@@ -52,7 +52,15 @@ from cinestat.schema import (
     CleaningSettings,
 )
 from cinestat.session import cut_lineage
-from cinestat.sources.tables import ensure_table, parquet_snapshot, source_overwrite, table_append, table_overwrite
+from cinestat.sources.tables import (
+    ensure_table,
+    parquet_snapshot,
+    source_overwrite,
+    table_append,
+    table_overwrite,
+    table_replace,
+    table_scan,
+)
 
 REPORT_NAMES = ("genre_distribution", "time_trend_analysis", "average_roi_by_genre")
 
@@ -131,26 +139,26 @@ def dedupe_movies(base: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def dated_movies(
-    base: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS, deduped: bool = False
+    base: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS, deduped: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Deduplicated movies with a date and genres, released by the last year, with their year.
 
     Only the eight analytic columns are read: they are exactly the key plus the head of the
     survivor order, so ranking on that head picks the same values as the full order. With
-    ``deduped`` the input already holds one survivor per id.
+    ``deduped`` the input already holds one survivor per id, and columns in ``keep`` stay.
     """
-    narrow = base.select(*ANALYTIC_COLUMNS)
+    narrow = base.select(*keep, *ANALYTIC_COLUMNS)
     movies = narrow if deduped else dedupe_by_key(narrow, ["id"], SURVIVOR_ORDER_HEAD)
     movies = drop_missing(movies, ["release_date", "genres"])
     movies = year_cutoff(derive_year(movies), settings.last_year)
-    return movies.select("id", "release_date", "year", "genres", *MEASURE_COLUMNS)
+    return movies.select(*keep, "id", "release_date", "year", "genres", *MEASURE_COLUMNS)
 
 
 def prepared_movies(
-    base: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS, deduped: bool = False
+    base: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS, deduped: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``dated_movies`` with zeros in the five measures read as missing."""
-    return zero_to_null(dated_movies(base, settings, deduped), MEASURE_COLUMNS)
+    return zero_to_null(dated_movies(base, settings, deduped, keep), MEASURE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -185,6 +193,20 @@ def clean_movies(
     return CleanedMovies(screened, stats)
 
 
+def clean_prepared_groups(prepared: DataFrame, by: str, settings: CleaningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Cleaned movie-genre rows of several catalogues at once, each with statistics of its own.
+
+    ``prepared`` holds rows of ``prepared_movies`` and names their catalogue in column ``by``,
+    such as a month or a variant. The statistics have one row per catalogue and are
+    broadcast, so there must be few of them, however many movies each holds.
+    """
+    stats = measure_stats(prepared, MEASURE_COLUMNS, SIGMA_COLUMNS, settings.sigma, by=[by])
+    with_stats = prepared.join(F.broadcast(stats.select(by, F.struct(*stats.columns).alias("_stats"))), by)
+    imputed = impute_mean(with_stats, MEASURE_COLUMNS, F.col("_stats"))
+    screened = sigma_filter(imputed, SIGMA_COLUMNS, settings.sigma, F.col("_stats"))
+    return split_explode(screened, "genres", "genre").select(by, *CLEAN_COLUMNS)
+
+
 def clean_movies_from_survivors(
     survivors: DataFrame, settings: CleaningSettings = DEFAULT_SETTINGS
 ) -> CleanedMovies:
@@ -197,6 +219,16 @@ def clean_movie_genres(base: DataFrame, settings: CleaningSettings = DEFAULT_SET
     return clean_movies(base, settings).genre_rows()
 
 
+def compact_base_table(spark: SparkSession, table: str) -> str:
+    """Keep only each movie's survivor in the base table, which grows by a full copy with every load.
+
+    Later loads are appended as before. Since the survivor order is total, compacting early
+    or late leaves the same rows, and no report changes. Returns the table's former folder
+    (see ``table_replace``).
+    """
+    return table_replace(dedupe_movies(table_scan(spark, table)), table)
+
+
 # ---------------------------------------------------------------------------------------------
 # Publishing
 

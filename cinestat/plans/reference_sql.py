@@ -298,6 +298,47 @@ SELECT variant_key, list_sort(list(genre)) AS spellings, CAST(sum(n) AS BIGINT)
   GROUP BY ALL)
 GROUP BY variant_key HAVING count(*) > 1"""
 
+BUDGET_REVENUE_RELATIONSHIP_SQL = _with(
+    """SELECT genre, count(*) AS rows,
+       CASE WHEN min(c.budget) < max(c.budget) AND min(c.revenue) < max(c.revenue) THEN corr(c.revenue, c.budget) END AS correlation,
+       count(*) FILTER (known) AS known_rows,
+       CASE WHEN min(c.budget) FILTER (known) < max(c.budget) FILTER (known)
+             AND min(c.revenue) FILTER (known) < max(c.revenue) FILTER (known)
+            THEN corr(c.revenue, c.budget) FILTER (known) END AS known_correlation,
+       CASE WHEN min(c.budget) FILTER (known) < max(c.budget) FILTER (known)
+            THEN regr_slope(c.revenue, c.budget) FILTER (known) END AS known_slope
+FROM clean c JOIN (SELECT id, budget IS NOT NULL AND revenue IS NOT NULL AS known FROM prepared) USING (id)
+GROUP BY genre"""
+)
+
+
+def _strategy(name: str, imputed: str) -> str:
+    """The genre reports with the imputation step of the cleaning CTEs replaced."""
+    before, rest = CLEAN_CTES.split("imputed AS (", 1)
+    after = rest.split("\n),\nbounds AS (", 1)[1]
+    return f"""SELECT '{name}' AS strategy, * FROM (
+WITH {before}imputed AS ({imputed}),
+bounds AS ({after}
+SELECT c.genre, count(id) AS movie_count, avg(vote_average) AS average_rating, CAST(sum(revenue) AS BIGINT) AS total_revenue,
+       (SELECT avg(roi) FROM roi_rows r WHERE r.genre = c.genre) AS "average_ROI"
+FROM clean c GROUP BY c.genre)"""
+
+
+_MEASURES = ("runtime", "budget", "revenue", "vote_count", "vote_average")
+
+IMPUTATION_STRATEGY_COMPARISON_SQL = "\nUNION ALL\n".join(
+    [
+        _strategy("mean", CLEAN_CTES.split("imputed AS (", 1)[1].split("\n),\nbounds AS (", 1)[0]),
+        _strategy(
+            "median",
+            "SELECT id, release_date, year, genres, "
+            + ", ".join(f"coalesce({c}, (SELECT quantile_disc({c}, 0.5) FROM prepared)) AS {c}" for c in _MEASURES)
+            + " FROM prepared",
+        ),
+        _strategy("removal", "SELECT * FROM prepared WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _MEASURES)),
+    ]
+)
+
 LANDING_DUPLICATES_SQL = """
 SELECT file_name, count(DISTINCT landed_at) AS landings, count(*) AS recorded_rows,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at, count(DISTINCT body) AS bodies
@@ -462,6 +503,29 @@ RESTART_NIGHTLY_REFRESH_SQL = (
 )
 
 
+COMPACT_BASE_TABLE_SQL = (
+    f"WITH {TYPED_EXPORT_CTE}, grown AS (SELECT * FROM movie_loads UNION ALL SELECT * FROM typed_export),"
+    f"{SURVIVORS_CTE.replace('FROM movie_loads', 'FROM grown')}\nSELECT * FROM survivors"
+)
+
+# Line ends inside text fields become LF when an export is read from CSV files.
+INGEST_CSV_EXPORT_SQL = (
+    f"WITH {TYPED_EXPORT_CTE}\nSELECT * REPLACE ("
+    + ", ".join(
+        f"replace(replace({c}, chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS {c}"
+        for c in ("title", "original_title", "overview", "tagline", "genres")
+    )
+    + ") FROM typed_export"
+)
+
+PUBLISH_REPORTS_TO_WAREHOUSE_SQL = _with(
+    """SELECT 'genre_distribution' AS report, CAST(NULL AS INTEGER) AS year, genre, count(id) AS movie_count,
+       avg(vote_average) AS average_rating, CAST(sum(revenue) AS BIGINT) AS total_revenue, CAST(NULL AS DOUBLE) AS "average_ROI"
+FROM clean GROUP BY genre
+UNION ALL SELECT 'time_trend_analysis', year, genre, movie_count, average_rating, total_revenue, NULL FROM trend
+UNION ALL SELECT 'average_roi_by_genre', NULL, genre, NULL, NULL, NULL, avg(roi) FROM roi_rows GROUP BY genre"""
+)
+
 _INT_COLUMNS = ("id", "vote_count", "revenue", "runtime", "budget")
 _FLOAT_COLUMNS = ("vote_average", "popularity")
 

@@ -8,11 +8,12 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.text import genre_tokens, name_list, norm_title
 from cinestat.operators import summaries as S
+from cinestat.operators.clean import split_explode
 from cinestat.operators.measures import with_roi, year_range
 from cinestat.operators.ranking import nearest_rank_quantiles, previous_in_group, running_total, top_ranked
 from cinestat.plans import movies as mv
@@ -359,3 +360,32 @@ def genre_token_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("genre")).alias("spellings"), F.sum("n").alias("rows")
     )
     return groups.where(F.size("spellings") > 1)
+
+
+def budget_revenue_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: how closely revenue follows budget, over all rows and over those with both values read.
+
+    Imputed means flatten the relation, so the published ROI is only as good as the known
+    rows. Correlations and the slope are NULL where a side does not vary.
+    """
+    cleaned = mv.clean_movies(base_table(spark, data_dir), flags=True).movies
+    paired = F.col("budget").isNotNull() & F.col("revenue").isNotNull()
+    known = ~F.col("imputed_budget") & ~F.col("imputed_revenue")
+    rows = split_explode(cleaned.withColumns({"paired": paired, "known": known}), "genres", "genre")
+
+    def relation(where: str, *spreads: str) -> Column:
+        """Covariance where a flag holds, over the given spreads of budget and revenue; NULL unless these values vary."""
+        value = {c: F.when(F.col(where), F.col(c).cast("double")) for c in ("revenue", "budget")}
+        vary, spread = F.lit(True), F.lit(1.0)
+        for c in spreads:
+            vary &= F.min(value[c]) < F.max(value[c])
+            spread *= F.stddev_pop(value[c])
+        return F.when(vary, F.try_divide(F.covar_pop(value["revenue"], value["budget"]), spread))
+
+    return rows.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("rows"),
+        relation("paired", "budget", "revenue").alias("correlation"),
+        F.count_if("known").alias("known_rows"),
+        relation("known", "budget", "revenue").alias("known_correlation"),
+        relation("known", "budget", "budget").alias("known_slope"),
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,6 +98,39 @@ def table_append(df: DataFrame, name: str) -> int:
     return int(observation.get["rows"])
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds a table's files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").where("col_name = 'Location'")
+    return details.first()["data_type"]
+
+
+def table_replace(df: DataFrame, name: str) -> str:
+    """Replace a table's rows by those of ``df``, which may read the table itself; returns its former folder.
+
+    The rows are written to a new folder, with the table's own format and buckets, and then
+    the table is pointed at it in one step of the catalog. A run stopped at any moment
+    leaves either all old rows or all new ones. The former folder stays, since running jobs
+    may still read it; remove it once they have ended. Rows that another job appends
+    meanwhile would be lost, so new files in the table raise an error and nothing changes.
+    """
+    spark = df.sparkSession
+    before, run = set(spark.table(_quoted(name)).inputFiles()), uuid.uuid4().hex
+    former, staged = table_location(spark, name), f"{name}_{run}"
+    folder = f"{re.sub('-[0-9a-f]{32}$', '', former.rstrip('/'))}-{run}"
+    spark.sql(f"CREATE TABLE {_quoted(staged)} LIKE {_quoted(name)} LOCATION '{folder}'")
+    try:
+        table_append(df, staged)
+        spark.catalog.refreshTable(_quoted(name))
+        if set(spark.table(_quoted(name)).inputFiles()) != before:
+            raise RuntimeError(f"{name} changed while its rows were being replaced")
+        spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(_quoted(name))
+    finally:
+        # The staged table is external: dropping it leaves its files in place.
+        spark.sql(f"DROP TABLE {_quoted(staged)}")
+    return former
+
+
 def table_scan(spark: SparkSession, name: str, fmt: str | None = None, **options: str) -> DataFrame:
     """Read a whole table: a catalog table by name, or any source format with its options."""
     if fmt is None:

@@ -90,11 +90,30 @@ def made_up_movies(spark, n=600):
     )
 
 
-def test_revenue_model_beats_the_mean_where_budgets_tell(spark):
-    errors = {r["genre"]: r for r in models.revenue_errors(models.predict_revenue(made_up_movies(spark))).collect()}
-    assert set(errors) == {None, "drama", "horror"}
-    assert errors[None]["movies"] == errors["drama"]["movies"] + errors["horror"]["movies"]
-    assert all(r["model_error"] < 0.3 * r["mean_error"] for r in errors.values())
+def test_revenue_errors_match_plain_python(spark):
+    movies = made_up_movies(spark)
+    scored = models.predict_revenue(movies)
+    rows = scored.select("id", "revenue", "genre_list", "split", "predicted_revenue").collect()
+    trained = [r["revenue"] for r in rows if r["id"] % 5 and r["id"] % 10 != 3]
+    mean = sum(trained) / len(trained)
+    errors = {r["genre"]: r for r in models.revenue_errors(scored).collect()}
+    assert set(errors) == {"drama", "horror"}
+    for genre, error in errors.items():
+        held = [r for r in rows if r["id"] % 5 == 0 and genre in r["genre_list"]]
+        assert all(r["split"] == "held_out" for r in held) and error["held_out_movies"] == len(held)
+        for name, guess in (("mean_rmse", lambda r: mean), ("model_rmse", lambda r: r["predicted_revenue"])):
+            rmse = math.sqrt(sum((r["revenue"] - guess(r)) ** 2 for r in held) / len(held))
+            assert math.isclose(error[name], rmse, rel_tol=1e-9)
+        assert error["model_rmse"] < 0.5 * error["mean_rmse"]
+
+
+def test_held_out_revenues_do_not_reach_the_model(spark):
+    movies = made_up_movies(spark)
+    changed = movies.withColumn("revenue", F.when(F.col("id") % 5 == 0, 7).otherwise(F.col("revenue")))
+    before, after = ({r["id"]: r["predicted_revenue"] for r in models.predict_revenue(m).collect()} for m in (movies, changed))
+    assert all(math.isclose(before[i], after[i], rel_tol=1e-6) for i in before)
+    only_held_out = models.revenue_errors(models.predict_revenue(movies.where("id % 5 = 0"))).collect()
+    assert all(r["held_out_movies"] > 0 and r["mean_rmse"] is None and r["model_rmse"] is None for r in only_held_out)
 
 
 def test_missing_votes_are_predicted_from_popularity(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestat.plans import cleaning, incremental, ingest, landing, reports
+from cinestat.plans import cleaning, imputation, incremental, ingest, landing, reports
 from cinestat.plans import reference_sql as R
 from tests.compare import assert_frame_matches_sql
 
@@ -45,6 +45,8 @@ CASES = {
     "imdb_id_conflicts": (reports.imdb_id_conflicts, R.IMDB_ID_CONFLICTS_SQL),
     "imputed_share_by_genre": (reports.imputed_share_by_genre, R.IMPUTED_SHARE_BY_GENRE_SQL),
     "genre_token_variants": (reports.genre_token_variants, R.GENRE_TOKEN_VARIANTS_SQL),
+    "budget_revenue_relationship": (reports.budget_revenue_relationship, R.BUDGET_REVENUE_RELATIONSHIP_SQL),
+    "imputation_strategy_comparison": (imputation.imputation_strategy_comparison, R.IMPUTATION_STRATEGY_COMPARISON_SQL),
     "landing_duplicates": (landing.landing_duplicates, R.LANDING_DUPLICATES_SQL),
     "header_drift_report": (landing.header_drift_report, R.HEADER_DRIFT_REPORT_SQL),
     "partitioned_snapshot_by_year": (ingest.partitioned_snapshot_by_year, R.PARTITIONED_SNAPSHOT_BY_YEAR_SQL),
