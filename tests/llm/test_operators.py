@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -136,6 +137,45 @@ def test_thin_pages_of_one_template_are_rejected_but_near_copies_are_not(spark:
     assert {r["doc_id"] for r in quality_rules(docs).where("kept").collect()} == {d for d, _, _ in copies}
 
 
+@pytest.mark.parametrize("copies", [1, 2, 3, 4])
+@pytest.mark.parametrize("sent", [0, 1 << 18])
+def test_menus_go_however_many_near_copies_an_article_has(spark: SparkSession, copies: int, sent: int) -> None:
+    menu, rows = "\n".join(" ".join(plain(50 + i, 20)) for i in range(6)), []
+    for article in range(60):
+        lines = [plain(1000 * article + i, 40) for i in range(5)]
+        for copy in range(copies):
+            edited = [list(line) for line in lines]
+            edited[copy][7 * copy] = f"new{article}"
+            rows.append((len(rows), "\n".join([menu, *map(" ".join, edited)]), "h"))
+    # Another host holds nothing but near copies of one article.
+    for copy in range(900):
+        edited = [plain(90_000 + i, 80) for i in range(5)]
+        edited[copy % 5][copy % 80] = f"new{copy}"
+        rows.append((10_000 + copy, "\n".join(map(" ".join, edited)), "copies"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r for r in quality_rules(docs, sent=sent).collect()}
+    for doc, text, host in rows:
+        assert got[doc]["kept"] and got[doc]["text"] == (text.removeprefix(menu + "\n") if host == "h" else text)
+
+
+def test_base_measures_match_plain_python(spark: SparkSession, data_root: str) -> None:
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text", "source")
+    expected = []
+    for doc, text, _ in docs.collect():
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        counts = Counter(windows)
+        twice = {i + j for i, w in enumerate(windows) if counts[w] > 1 for j in range(3)}
+        n = len(words)
+        expected.append(
+            (doc, n, sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(twice), n < 50 or 100 * len(twice) > 50 * n)
+        )
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    assert sorted(map(tuple, quality_rules(docs).select(*names).collect()), key=str) == sorted(expected, key=str)
+
+
 def test_furniture_lines_leave_the_text(spark: SparkSession) -> None:
     own = {i: [" ".join(plain(i, 60)), "", f"  Last  line {i}"] for i in range(30)}
     rows = [(i, "\n".join([a, "Home |  About us", b, "HOME | about us", c]), "h", i) for i, (a, b, c) in own.items()]
