@@ -3,14 +3,17 @@
 Text nodes are grouped by their tag path, the names from the root to the node. Each path
 gets two ratios: characters a node, and punctuation marks a node. Articles have long nodes
 with much punctuation, menus short ones with none. The ratios are smoothed over
-neighbouring paths in page order, fused into one score and cut at a threshold; the element
-that holds the passing paths is the content element, and its text is the page's text.
-Elements that never hold an article's text (menus, forms, adverts, comments) have no part.
+neighbouring paths in page order, fused into one score and cut at a threshold. The content
+element is the article around the passing paths, or else the element that holds them and the
+page's heading; its text is the page's text. Elements that never hold an article's text
+(menus, forms, adverts, comments) have no part. Labels tell them, but a label is no proof: an
+element with most of the page's text is read whatever it is called.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/<>]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.S,
 )
 LABEL = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -47,40 +50,69 @@ APART_LABELS = frozenset(
 )
 #: Class names and ids of a site's header; inside an article a header holds its title.
 HEADER_LABELS = frozenset("header site-header page-header".split())
-#: Elements that hold the whole page; their labels describe its layout.
-WHOLE = frozenset("html body main".split())
+#: Elements that hold the whole page or an article; their labels describe its layout or topic.
+WHOLE = frozenset("html body main article".split())
+#: Labels of reader comments, which can outgrow the article.
+COMMENT_LABEL = re.compile(r"\bcomments?\b")
+#: Steps that a path keeps; deeper elements count as part of the last one.
+DEPTH = 256
 SMOOTHING = np.array([1.0, 2.0, 1.0]) / 4
 THRESHOLD = 0.5
 
 
-def _is_apart(name: str, attributes: str, path: list[str]) -> bool:
+def _labels(attributes: str) -> list[str]:
+    return " ".join(m[1].strip("\"'") for m in LABEL.finditer(attributes)).lower().split()
+
+
+def _is_apart(name: str, labels: list[str], in_article: bool) -> bool:
     if name in WHOLE:
-        return False
-    labels = " ".join(m[1].strip("\"'") for m in LABEL.finditer(attributes)).lower().split()
-    if (name == "header" or not HEADER_LABELS.isdisjoint(labels)) and "article" not in path and "main" not in path:
+        return name == "article" and in_article and any(COMMENT_LABEL.search(x) for x in labels)
+    if (name == "header" or not HEADER_LABELS.isdisjoint(labels)) and not in_article:
         return True
     # "has-sidebar" names the layout around a sidebar, not the sidebar.
     words = (w for label in labels if not label.startswith(("has-", "with-", "no-")) for w in re.split(r"[^a-z]+", label))
     return name in APART or not APART_LABELS.isdisjoint(words)
 
 
-def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
-    """Tag path, block number and decoded text of each node outside the set-apart elements.
+class _Open:
+    """The open elements: their steps, the first set-apart one, and where each name stands."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.steps: list[str] = []
+        self.apart: list[str | None] = []
+        self.at: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, name: str, step: str, apart: str | None) -> None:
+        self.at[name].append(len(self.names))
+        self.names.append(name)
+        self.steps.append(step)
+        self.apart.append(apart)
+
+    def close(self, name: str) -> None:
+        """Close the innermost element of a name and all inside it."""
+        if self.at[name]:
+            depth = self.at[name][-1]
+            while len(self.names) > depth:
+                self.at[self.names.pop()].pop()
+                self.steps.pop()
+                self.apart.pop()
+
+
+def text_nodes(html: str, trusted: frozenset[str] = frozenset()) -> Iterator[tuple[tuple[str, ...], int, str, str | None]]:
+    """Tag path, block number and text of each node, and the outermost set-apart element around it.
 
     Path steps carry the element's number, so two elements of one name stay distinct.
+    Elements in ``trusted`` are never set apart. Set-apart text is not decoded.
     """
-    stack: list[tuple[str, bool]] = []
-    steps: list[str] = []
+    stack = _Open()
     at, block, opened = 0, 0, 0
-
-    def pop_to(depth: int) -> None:
-        del stack[depth:], steps[depth:]
-
     while at < len(html):
         tag = TOKEN.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
-        if text and not (stack and stack[-1][1]):
-            yield tuple(steps), block, unescape(text)
+        apart = stack.apart[-1] if stack.apart else None
+        if text:
+            yield tuple(stack.steps[:DEPTH]), block, text if apart else unescape(text), apart
         if not tag:
             return
         at = tag.end()
@@ -88,33 +120,52 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         if not name:
             continue
         if name == "br":
-            yield tuple(steps), block, " "
+            yield tuple(stack.steps[:DEPTH]), block, " ", apart
         block += name in BLOCK
-        names = [n for n, _ in stack]
         if tag["close"]:
-            if name in names:
-                pop_to(len(names) - 1 - names[::-1].index(name))
+            stack.close(name)
             continue
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            end = re.compile(rf"</{re.escape(name)}\b[^<>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if name in VOID or tag["attributes"].endswith("/"):
             continue
-        if name in BLOCK and "p" in names:
-            pop_to(len(names) - 1 - names[::-1].index("p"))
-        elif name in SIBLING and names and names[-1] in SIBLING[name]:
-            pop_to(len(names) - 1)
+        if name in BLOCK and stack.at["p"]:
+            stack.close("p")
+        elif name in SIBLING and stack.names and stack.names[-1] in SIBLING[name]:
+            stack.close(stack.names[-1])
         opened += 1
-        apart = bool(stack and stack[-1][1]) or _is_apart(name, tag["attributes"], [n for n, _ in stack])
-        stack.append((name, apart))
-        steps.append(f"{name}#{opened}")
+        step = f"{name}#{opened}"
+        apart = stack.apart[-1] if stack.apart else None
+        if apart is None and step not in trusted:
+            labels = _labels(tag["attributes"])
+            if _is_apart(name, labels, bool(stack.at["article"] or stack.at["main"])):
+                # A mark keeps elements apart whatever their size: their names are proof, and
+                # readers may write more than the author.
+                sure = name in APART or name == "header" or any(COMMENT_LABEL.search(x) for x in labels)
+                apart = f"{step}!" if sure else step
+        stack.push(name, step, apart)
+
+
+def _page_nodes(html: str) -> list[tuple[tuple[str, ...], int, str]]:
+    """Text nodes outside the set-apart elements."""
+    trusted: frozenset[str] = frozenset()
+    while True:
+        nodes, sizes = list(text_nodes(html, trusted)), Counter()
+        for _, _, text, apart in nodes:
+            sizes[apart] += len(text.strip())
+        (largest, size), *_ = sizes.most_common(1) or [(None, 0)]
+        if largest is None or largest.endswith("!") or 2 * size <= sizes.total():
+            return [(steps, block, text) for steps, block, text, apart in nodes if apart is None]
+        trusted |= {largest}
 
 
 def _content_element(nodes: list[tuple[tuple[str, ...], int, str]]) -> tuple[str, ...]:
-    """Steps of the element that holds all paths with a passing score."""
+    """Steps of the element that holds the article (see module docstring)."""
     paths: dict[tuple[str, ...], list[float]] = {}
     elements: dict[tuple[str, ...], list[tuple[str, ...]]] = {}
+    heading = None
     for steps, _, text in nodes:
         if text.strip():
             path = tuple(s.partition("#")[0] for s in steps)
@@ -123,6 +174,8 @@ def _content_element(nodes: list[tuple[tuple[str, ...], int, str]]) -> tuple[str
             sums[1] += len(text)
             sums[2] += len(re.findall(r"[^\w\s]", text))
             elements.setdefault(path, []).append(steps)
+            if heading is None and "h1" in path:
+                heading = steps
     if not paths:
         return ()
     count, letters, marks = np.array(list(paths.values()), float).T
@@ -130,14 +183,20 @@ def _content_element(nodes: list[tuple[tuple[str, ...], int, str]]) -> tuple[str
     score = ratios[0] * (1 + ratios[1])
     passing = [e for path, s in zip(paths, score, strict=True) if s >= THRESHOLD * score.mean() for e in elements[path]]
     shared = commonprefix(passing)
-    while shared and shared[-1].partition("#")[0] not in ("html", "body", "main", "article", "section", "div", "td"):
+    names = [s.partition("#")[0] for s in shared]
+    for whole in ("article", "main"):
+        if whole in names:
+            return tuple(shared[: names.index(whole) + 1])
+    if heading:
+        shared = commonprefix([shared, heading])
+    while shared and shared[-1].partition("#")[0] not in ("html", "body", "section", "div", "td"):
         shared = shared[:-1]
     return tuple(shared)
 
 
 def main_text(html: str | None) -> str:
     """Text of a page's content element, one line a block; empty if there is none."""
-    nodes = list(text_nodes(html or ""))
+    nodes = _page_nodes(html or "")
     content = _content_element(nodes)
     blocks: dict[int, list[str]] = {}
     for steps, block, text in nodes:

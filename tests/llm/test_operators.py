@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -215,6 +216,27 @@ def test_main_text_leaves_page_furniture_out() -> None:
     assert main_text(None) == main_text("") == main_text("<br><p>") == ""
 
 
+def test_main_text_keeps_whole_articles() -> None:
+    story = "<p>A first sentence, with more. And another; it goes on, and on.</p>" * 3
+    lines = "\n".join(["A first sentence, with more. And another; it goes on, and on."] * 3)
+    beside = f"<body><nav>Home</nav><div><h1>Head</h1><p>Short.</p><div class=text>{story}</div></div><footer>x</footer></body>"
+    assert main_text(beside) == f"Head\nShort.\n{lines}"
+    assert main_text(f'<article class="post category-social"><h1>Head</h1><div>{story}</div></article>') == f"Head\n{lines}"
+    assert main_text(f'<div class="banner">Buy, now.</div><div class="promo page">{story}</div>') == lines
+    comments = f'<ol class="comment-list"><li>{"<p>I, too, think so. Really.</p>" * 50}</li></ol>'
+    assert main_text(f"<main>{story}{comments}</main>") == lines
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div>x", "<! ", "<a '", '<p "><a ', "</script", "<!--", "<title", "&amp", "<article><p>x "])
+def test_broken_pages_take_time_in_proportion(part: str) -> None:
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text(part * n)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 4 * seconds(20_000) + 0.5 and seconds(40_000) < 10
+
+
 def test_pieces_restore_every_text(spark: SparkSession) -> None:
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = encode_documents(corpus(spark, [*ODD, (9, "  two  spaces "), (10, "▁▁a▁")]), pieces, check=True).collect()
