@@ -15,12 +15,17 @@ from cinestat.llm.line_rules import without_furniture
 from cinestat.llm.near_duplicates import near_duplicates, row_key
 from cinestat.llm.pieces import encode_documents, load_pieces
 from cinestat.llm.toxicity import without_toxic
-from cinestat.session import read_table, work_path
+from cinestat.session import read_table, remove_folder, work_path
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Each document as a struct beside its row key, so that no column name can clash."""
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose row key is not in ``rejected`` (row_key)."""
-    return docs.withColumn("row_key", row_key()).join(rejected.distinct(), "row_key", "left_anti").select(*docs.columns)
+    return _with_key(docs).join(rejected.distinct(), "row_key", "left_anti").select("doc.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles; repeated rows go too."""
     single = _without(docs, near_duplicates(docs).where("not leads").select("row_key"))
-    return single.withColumn("row_key", row_key()).dropDuplicates(["row_key"]).select(*docs.columns)
+    return _with_key(single).dropDuplicates(["row_key"]).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,10 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written and read again."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply all stages to the documents table; each result is written and read again, then removed."""
+    docs, read = read_table(spark, data_dir, "documents"), None
     for number, (_, stage) in enumerate(STAGES):
         path = work_path(spark, f"corpus-{number}")
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if read:
+            remove_folder(spark, read)
+        read = path
     return docs
