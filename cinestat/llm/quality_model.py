@@ -78,9 +78,12 @@ class Discriminant:
 
     @classmethod
     def from_moments(cls, counts: np.ndarray, sums: np.ndarray, products: np.ndarray, shrinkage: float) -> Discriminant:
-        """Fit from each class's row count, sum of rows and sum of outer products."""
+        """Fit from each class's row count, sum of rows and sum of outer products.
+
+        A class with fewer than two rows has no density; then every score is 0.5.
+        """
         if (counts < 2).any():
-            raise ValueError("each class needs two labelled rows at least")
+            return cls(np.zeros_like(sums), np.zeros_like(products), np.zeros(len(counts)))
         means = sums / counts[:, None]
         own = products / counts[:, None, None] - means[:, :, None] * means[:, None, :]
         pooled = np.diag(np.diag((own * counts[:, None, None]).sum(0) / counts.sum()) + 1e-6)
@@ -136,12 +139,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.05) -
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and label (1 is good); other columns
     are ignored, and so are labels other than 0 and 1. Output, one row per input row,
-    repeated rows too: doc_id and score. Null texts are scored as empty ones. Fewer than two
-    labelled rows of a class raise an error, unless there are no documents at all.
+    repeated rows too: doc_id and score. Null texts are scored as empty ones. With fewer than
+    two labelled rows of a class, every score is 0.5.
     """
     measured = cut_lineage(measure(docs))
-    if measured.isEmpty():
-        return measured.select("doc_id", F.lit(0.0).alias("score"))
     model = measured.sparkSession.sparkContext.broadcast(fit(measured, labels, shrinkage))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

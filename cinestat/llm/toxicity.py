@@ -60,6 +60,10 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - total[:, None]))
 
 
+#: A model that finds every text clean, for want of anything to learn from.
+NOTHING_KNOWN = SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.full(len(GRADE_STARTS), np.inf))
+
+
 def _typical(sample: DataFrame, most: int) -> np.ndarray:
     """Ids of the features whose document frequency rises most from clean to toxic texts."""
 
@@ -80,7 +84,7 @@ def _typical(sample: DataFrame, most: int) -> np.ndarray:
 
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("training needs toxic and clean labelled texts")
+        return np.zeros(0, np.uint64)
     ratio = sizes[1] / sizes[0]
     counts = sample.select("text", "toxic").mapInArrow(count, "feature long, bad long, good long")
     counts = counts.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
@@ -138,7 +142,7 @@ def fit_severity(
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     known = _typical(rows, features)
     if not len(known):
-        raise ValueError("no word is typical of the toxic texts")
+        return NOTHING_KNOWN
     blank = SeverityModel(known, np.zeros(len(known)), np.zeros(0))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,12 +177,10 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, **options: float) -> Data
 
     ``docs`` has doc_id and text; other columns are ignored. ``options`` go to
     ``fit_severity``. Output, one row per input row, repeated rows too: doc_id, severity and
-    toxic. Null and empty texts have no features and get the model's base severity. A
-    training set without both classes raises an error, unless there are no documents at all.
+    toxic. Null and empty texts have no features and get the model's base severity. Without
+    toxic and clean labelled texts that differ in their words, every text has severity 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    if docs.isEmpty():
-        return docs.select("doc_id", F.lit(0.0).alias("severity"), F.lit(False).alias("toxic"))
     model = docs.sparkSession.sparkContext.broadcast(fit_severity(docs, labels, **options))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +199,6 @@ def without_toxic(docs: DataFrame, labels: DataFrame, training: DataFrame | None
 
     ``training`` holds the labelled texts, for ``docs`` that have lost some of them; by default they are in ``docs``.
     """
-    if docs.isEmpty():
-        return docs
     model = docs.sparkSession.sparkContext.broadcast(fit_severity(docs if training is None else training, labels, **options))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

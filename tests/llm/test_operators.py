@@ -263,6 +263,15 @@ def test_models_separate_held_out_texts(spark: SparkSession) -> None:
     assert {r["doc_id"] for r in without_toxic(docs, labels).collect()} == {i for i in range(300) if i % 3}
 
 
+def test_without_labels_nothing_is_judged(spark: SparkSession) -> None:
+    docs = corpus(spark, ODD)
+    for rows in ([], [(1, 1, 1), (None, 0, 0)], [(1, 1, 1), (3, 0, 0), (4, None, 0)]):
+        labels = spark.createDataFrame(rows, "doc_id long, label int, toxic int")
+        assert [r["score"] for r in score_quality(docs, labels).collect()] == [0.5] * len(ODD)
+        assert {(r["severity"], r["toxic"]) for r in grade_toxicity(docs, labels).collect()} == {(0.0, False)}
+        assert without_toxic(docs, labels).count() == len(ODD)
+
+
 def test_toxicity_is_learnt_from_documents_that_were_dropped_before(spark: SparkSession, tmp_path: Path) -> None:
     docs = corpus(spark, [(i, " ".join(prose(i, 80) + ["vilest", f"vile{i}"] * (i % 3 == 0))) for i in range(300)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -290,6 +299,21 @@ def test_conversations_are_rebuilt_from_quotes(spark: SparkSession) -> None:
     assert len(got) == len(messages)
 
 
+def test_replies_go_to_the_message_that_shares_most_of_the_quote(spark: SparkSession) -> None:
+    # Made-up messages; a draw decides which earlier one each quotes, and greetings repeat.
+    draw, rows, expected = random.Random(4), [], {}
+    for turn in range(2500):
+        own = ["Hi all,", f"I am number {turn}.", draw.choice(["Thanks!", "Yes.", "No."])]
+        quote = []
+        if turn:
+            expected[turn] = draw.randrange(turn)
+            quote = ["> " + line for line in rows[expected[turn]][1][-3 : draw.choice([-1, None])]]
+        rows.append((turn, [*quote, *own]))
+    messages = spark.createDataFrame([(7, t, "a", "\n".join(lines)) for t, lines in rows], "conv_id long, turn long, role string, text string")
+    got = {r["turn"]: r["reply_to"] for r in rebuild_conversations(messages).collect()}
+    assert got == {0: None} | expected
+
+
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_odd_and_missing_rows_are_kept(spark: SparkSession, rows: list[tuple]) -> None:
     docs, n = corpus(spark, rows), len(rows)
