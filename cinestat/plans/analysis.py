@@ -7,16 +7,22 @@ checkpoint each round's result, so no plan grows with the number of rounds.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.text import name_list, norm_title, word_count, word_set
+from cinestat.operators.breaks import level_periods
 from cinestat.operators.clean import impute_mean, sigma_filter, stats_scalar
 from cinestat.operators.graph import label_components, star_edges
+from cinestat.operators.outliers import joint_outliers
 from cinestat.operators.ranking import top_ranked
 from cinestat.operators.similarity import near_duplicate_pairs
+from cinestat.operators.spelling import close_titles
+from cinestat.operators.summaries import time_trend_analysis
 from cinestat.plans import movies as mv
 from cinestat.plans.cleaning import base_table
+from cinestat.plans.ingest import typed_export
 from cinestat.schema import DEFAULT_SETTINGS, MEASURE_COLUMNS, SIGMA_COLUMNS
 from cinestat.session import cut_lineage
 
@@ -137,3 +143,87 @@ def near_duplicate_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = mv.dedupe_movies(base_table(spark, data_dir)).where(F.col("overview").isNotNull())
     docs = survivors.where(word_count("overview") >= 5).select("id", word_set("overview").alias("words"))
     return near_duplicate_pairs(docs, "id", "words", threshold=0.7)
+
+
+def joint_outlier_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose budget, revenue and vote count do not fit together, however plausible each is.
+
+    Examined are movies with all three above 0, by their logarithms. Output: id, is_outlier,
+    distance (see ``joint_outliers``) and plausible_alone, whether each measure lies within
+    three deviations of its own mean.
+    """
+    logs = [f"log_{c}" for c in SIGMA_COLUMNS]
+    movies = mv.prepared_movies(base_table(spark, data_dir))
+    for c in SIGMA_COLUMNS:
+        movies = movies.where(F.col(c) > 0).withColumn(f"log_{c}", F.log(F.col(c).cast("double")))
+    judged = joint_outliers(movies.select("id", *logs), logs)
+    alone = judged.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("spread")).alias(c) for c in logs])
+    judged = judged.withColumn("_alone", stats_scalar(alone))
+    plausible = F.lit(True)
+    for c in logs:
+        apart = F.abs(F.col(c) - F.col(f"_alone.{c}.mean"))
+        plausible &= F.coalesce(apart <= 3 * F.col(f"_alone.{c}.spread"), F.lit(True))
+    return judged.select("id", "is_outlier", "distance", plausible.alias("plausible_alone"))
+
+
+def genre_periods(trend: DataFrame, first: int = 2000, last: int = 2023) -> DataFrame:
+    """Periods in which each genre's share of the yearly movie-genre rows kept its level.
+
+    ``trend`` has year, genre and movie_count; a missing year counts as 0. Each genre is a
+    series of one value a year, so a task holds few rows of it. Output: genre, from_year,
+    to_year, mean_share and change against the period before (NULL for the first).
+    """
+    shares = trend.join(trend.groupBy("year").agg(F.sum("movie_count").alias("all")), "year").select(
+        "genre", "year", (F.col("movie_count") / F.col("all")).alias("share")
+    )
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        values = rows.set_index("year")["share"].reindex(range(first, last + 1), fill_value=0.0).to_numpy()
+        periods = level_periods(values)
+        means = pd.Series([values[a:b].mean() for a, b in periods])
+        return pd.DataFrame(
+            {
+                "genre": rows["genre"].iloc[0],
+                "from_year": [first + a for a, _ in periods],
+                "to_year": [first + b - 1 for _, b in periods],
+                "mean_share": means,
+                "change": means.diff(),
+            }
+        )
+
+    found = shares.groupBy("genre").applyInPandas(split, "genre string, from_year int, to_year int, mean_share double, change double")
+    return found.withColumn("change", F.nanvl("change", F.lit(None).cast("double")))
+
+
+def genre_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a genre's share of releases moved to a lasting new level (see ``genre_periods``)."""
+    rows = mv.clean_movie_genres(base_table(spark, data_dir))
+    settings = DEFAULT_SETTINGS
+    trend = time_trend_analysis(rows, settings.trend_first_year, settings.trend_last_year)
+    return genre_periods(trend, settings.trend_first_year, settings.trend_last_year)
+
+
+def match_titles(new: DataFrame, known: DataFrame) -> DataFrame:
+    """New movies that the catalogue may already list under another id, by equal or slightly misspelt titles.
+
+    Both inputs have id and title. Titles compare as in ``norm_title``; id 0 and rows without
+    a title take no part. Output: id, title, distance to the closest known titles, and
+    matches, the ids of the known movies that have them.
+    """
+    keyed = [
+        cut_lineage(df.where("id <> 0").select("id", "title", norm_title("title").alias("key")).where("key <> ''")) for df in (new, known)
+    ]
+    pairs = close_titles(*[df.select(F.col("key").alias("title")) for df in keyed])
+    closest = pairs.groupBy("title").agg(F.min("distance").alias("distance"))
+    pairs = pairs.join(closest, ["title", "distance"])
+    ids = keyed[1].select("id", F.col("key").alias("known"))
+    matches = pairs.join(ids, "known").groupBy("title", "distance").agg(F.array_sort(F.collect_list("id")).alias("matches"))
+    found = keyed[0].join(matches.withColumnRenamed("title", "key"), "key")
+    return found.select("id", "title", F.col("distance").cast("int").alias("distance"), "matches")
+
+
+def match_new_movies_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies of today's export that the base table lacks by id but may hold by title (see ``match_titles``)."""
+    known = mv.dedupe_movies(base_table(spark, data_dir)).select("id", "title")
+    new = mv.dedupe_movies(typed_export(spark, data_dir)).select("id", "title").join(known.select("id"), "id", "left_anti")
+    return match_titles(new, known)
