@@ -167,9 +167,11 @@ def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
 
 def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     """Fit on all texts of ``docs``, whose ``count_words`` table is ``counts``."""
-    top = _most_frequent(counts, LEXICON).sort_values(["count", "word"], ascending=[False, True])
+    end = F.col("word") == int(END.astype(np.int64))
+    # The end of a text is a class of its own, so its count is needed however rare it is.
+    top = pd.concat([_most_frequent(counts.where(~end), LEXICON), counts.where(end).select("word", "count").toPandas()])
+    top = top.sort_values(["count", "word"], ascending=[False, True])
     ids, count = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.float64)
-    # The end of a text is always a class of its own.
     frequent = np.sort(np.append(ids[ids != END][: FREQUENT - 1], END))
     order = np.argsort(ids)
     chances = fit_pairs(_count_pairs(docs, frequent))

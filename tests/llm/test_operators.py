@@ -251,6 +251,18 @@ def test_class_probabilities_add_up_and_beat_frequencies() -> None:
     assert (pairs * chances).sum() > (pairs * np.log10(pairs.sum(0) / pairs.sum())).sum()
 
 
+def test_base_scores_match_plain_counts(spark: SparkSession) -> None:
+    rows = [(i, " ".join(prose(i, 50))) for i in range(40)] + [(90, " ".join(f"x{i}" for i in range(140_000))), (91, None), (92, "never seen")]
+    docs = corpus(spark, rows)
+    counts = Counter(w for i, text in rows if i < 92 for w in [*(text or "").lower().split(), None])
+    total, kinds = counts.total(), len(counts)
+    for r in score_texts(docs, docs.where("doc_id < 92")).collect():
+        words = [*(dict(rows)[r["doc_id"]] or "").lower().split(), None]
+        base = sum(np.log10((counts[w] + 1) / (total + kinds + 1)) for w in words)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in counts for w in words), total)
+        assert np.isclose(r["base_score"], base) and r["score"] < 0
+
+
 def test_models_separate_held_out_texts(spark: SparkSession) -> None:
     rows = [(i, " ".join(prose(i, 80) + (["vilest", f"vile{i}"] if i % 3 == 0 else []))) for i in range(300)]
     rows = [(i, t.upper().replace(" ", "!! ") if i % 4 == 0 else t) for i, t in rows]
