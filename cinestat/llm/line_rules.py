@@ -194,5 +194,6 @@ def quality_rules(docs: DataFrame, **options: int) -> DataFrame:
 
 def without_furniture(docs: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs`` that ``quality_rules`` keeps, all columns kept, their texts without removed lines."""
-    kept = _judged(docs, **options).where("kept")
-    return kept.select(*[F.col("left" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns])
+    columns = F.struct(*[F.col("left" if c == "text" else f"doc.`{c}`").alias(c) for c in docs.columns])
+    # A filter would be moved below the measures and compute them over and over; a generator stays above.
+    return _judged(docs, **options).select(F.inline(F.when(F.col("kept"), F.array(columns))))
