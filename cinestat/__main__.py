@@ -6,7 +6,8 @@
         --table-location s3a://bucket/tables/movie --reports movie
 
 ``ingest`` loads an export into the base table, ``publish`` rebuilds the three genre
-reports from it, and ``nightly`` runs both in order. Reports go to ``<reports>.<name>``
+reports from it, and ``nightly`` runs both in order; with ``--audit`` it first compares the
+export with the base table and fails, changing neither table nor reports, if they differ too much. Reports go to ``<reports>.<name>``
 tables; ``--format`` and repeated ``--option key=value`` pass a writer format and its
 options through (for example a warehouse connector). The session's
 ``spark.checkpoint.dir`` must name shared storage.
@@ -21,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cinestat.plans import movies as mv
+from cinestat.plans.audit import audited_refresh
 from cinestat.sources.csv import csv_scan
 
 
@@ -49,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         if name in ("ingest", "nightly"):
             p.add_argument("--export", required=True, nargs="+", help="CSV export files or globs")
             p.add_argument("--snapshot", required=True, help="Parquet snapshot folder to replace")
+        if name == "nightly":
+            p.add_argument("--audit", action="store_true", help="refuse an export that differs too much from the base table")
         if name in ("publish", "nightly"):
             p.add_argument("--reports", required=True, help="namespace of the three report tables")
             p.add_argument("--report-location", help="folder holding the report tables")
@@ -68,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps(mv.publish_reports(base, targets, locations, fmt=args.format, options=_options(args.option))))
     else:
         targets, locations = _targets(args)
-        written = mv.nightly_refresh(
+        refresh = audited_refresh if args.audit else mv.nightly_refresh
+        written = refresh(
             spark,
             csv_scan(spark, args.export),
             args.snapshot,
@@ -80,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
             options=_options(args.option),
             buckets=args.buckets,
         )
-        print(json.dumps(written))
+        print(json.dumps([row.asDict() for row in written.collect()] if args.audit else written))
     return 0
 
 

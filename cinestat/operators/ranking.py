@@ -73,3 +73,39 @@ def nearest_rank_quantiles(
         picks.append(F.max(F.when(hit, F.col(value))).alias(name))
     every_group = materialised.select(*groups).distinct()
     return every_group.join(ranked.groupBy(*groups).agg(*picks), list(groups), "left")
+
+
+def compare_distributions(df: DataFrame, groups: Sequence[str], value: str, sides: tuple[str, str]) -> DataFrame:
+    """How far the values of two sets of rows lie apart, per group.
+
+    Each row of ``df`` counts towards the sides whose columns hold 1 instead of 0. Output per
+    group and side: ``<side>_rows`` and ``<side>_missing``, the share of its rows whose value
+    is NULL (NULL for a side without rows); and ``distance``, the greatest difference, over
+    all values x, between the sides' shares of non-NULL values up to x (the two-sample
+    Kolmogorov-Smirnov statistic; NULL if a side has none).
+
+    Distinct values are counted first and then sorted across tasks by range, so no task holds
+    a whole group.
+    """
+    counts = df.groupBy(*groups, value).agg(*[F.sum(s).alias(s) for s in sides])
+    dealt = cut_lineage(counts.repartitionByRange(*groups, value).withColumn("_part", F.spark_partition_id()))
+    known = dealt.where(F.col(value).isNotNull())
+    blocks = known.groupBy(*groups, "_part").agg(*[F.sum(s).alias(f"_block_{s}") for s in sides])
+    by_part = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    blocks = blocks.select(
+        *groups,
+        "_part",
+        *[F.coalesce(F.sum(f"_block_{s}").over(by_part), F.lit(0)).alias(f"_before_{s}") for s in sides],
+        *[F.sum(f"_block_{s}").over(whole).alias(f"_all_{s}") for s in sides],
+    )
+    inside = Window.partitionBy(*groups, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = known.select(*groups, "_part", *[F.sum(s).over(inside).alias(s) for s in sides]).join(blocks, [*groups, "_part"])
+    first, second = [F.try_divide(F.col(f"_before_{s}") + F.col(s), F.col(f"_all_{s}")) for s in sides]
+    distances = upto.groupBy(*groups).agg(F.max(F.abs(first - second)).alias("distance"))
+    missing = lambda s: F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col(s))), F.lit(0))
+    sizes = dealt.groupBy(*groups).agg(
+        *[F.sum(s).alias(f"{s}_rows") for s in sides],
+        *[F.try_divide(missing(s), F.sum(s)).alias(f"{s}_missing") for s in sides],
+    )
+    return sizes.join(distances, list(groups), "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from cinestat.operators.clean import dedupe_by_key
 from cinestat.plans import movies as mv
 from cinestat.plans.cleaning import base_table
-from cinestat.plans.ingest import typed_export
+from cinestat.plans.ingest import typed_export, work_database
 from cinestat.plans.landing import catalog_files, typed_landed_records
-from cinestat.schema import MOVIE_COLUMNS
-from cinestat.session import scratch_folder, work_path
-from cinestat.sources.landed_files import LANDING_COLUMNS, distinct_landings
+from cinestat.schema import MOVIE_COLUMNS, MOVIE_SCHEMA
+from cinestat.session import cut_lineage, scratch_folder, work_path
+from cinestat.sources.landed_files import LANDING_COLUMNS, distinct_landings, export_day
+from cinestat.sources.tables import table_scan
+
+RECORD_SCHEMA = "file_name string, landed_at timestamp, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in MOVIE_SCHEMA.fields
+)
 
 
 def merge_latest(current: DataFrame, today: DataFrame) -> DataFrame:
@@ -81,6 +86,9 @@ class FileLoadLedger:
     commits the file names to ``ledger/run=R``. Readers see records of committed runs only,
     so a run stopped before its commit leaves nothing visible, and a rerun loads the files
     again under a new run. Files already in the ledger are skipped.
+
+    ``withdraw`` takes files back by naming them in ``withdrawn/run=R``. Their records then no
+    longer show, no other file is touched, and a later load may deliver them anew.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -108,21 +116,32 @@ class FileLoadLedger:
         return sorted(runs)
 
     def ledger(self) -> DataFrame:
-        """Committed files: file_name, landed_at, run."""
-        runs = self._runs("ledger")
+        """Committed files that were not withdrawn since: file_name, landed_at, run."""
+        return self._standing(self._read("ledger", "file_name string, landed_at timestamp"))
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        """Rows of all complete runs of one of the folders, with their run."""
+        runs = self._runs(name)
         if not runs:
-            return self.spark.createDataFrame([], "file_name string, landed_at timestamp, run int")
-        return self.spark.read.option("basePath", f"{self.root}/ledger").parquet(
-            *[f"{self.root}/ledger/run={r}" for r in runs]
-        )
+            return self.spark.createDataFrame([], f"{schema}, run int")
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*[f"{self.root}/{name}/run={r}" for r in runs])
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """Rows of files that no later run withdrew."""
+        if not self._runs("withdrawn"):
+            return rows
+        gone = self._read("withdrawn", "file_name string").groupBy("file_name").agg(F.max("run").alias("_until"))
+        return rows.join(gone, "file_name", "left").where("_until IS NULL OR run > _until").drop("_until")
 
     def records(self) -> DataFrame:
-        """Typed records of committed runs only."""
+        """Typed records of committed runs only, without those of withdrawn files."""
         runs = self._runs("ledger")
         if not runs:
-            return self.spark.createDataFrame([], "file_name string, landed_at timestamp")
-        return self.spark.read.option("basePath", f"{self.root}/records").parquet(
-            *[f"{self.root}/records/run={r}" for r in runs if self._exists(f"{self.root}/records/run={r}")]
+            return self.spark.createDataFrame([], f"{RECORD_SCHEMA}, run int")
+        return self._standing(
+            self.spark.read.option("basePath", f"{self.root}/records").parquet(
+                *[f"{self.root}/records/run={r}" for r in runs if self._exists(f"{self.root}/records/run={r}")]
+            )
         )
 
     def load(self, files: DataFrame, before_commit: Callable[[], None] | None = None) -> int:
@@ -131,7 +150,7 @@ class FileLoadLedger:
         ``before_commit`` runs after the records are written and before the commit, for
         callers that need to act (or stop) at that point.
         """
-        run = max(self._runs_any("ledger") + self._runs_any("records") + self._runs_any("chosen") + [0]) + 1
+        run = self._next_run()
         firsts = dedupe_by_key(
             files.select(*LANDING_COLUMNS), ["file_name"], [F.col("landed_at").asc()]
         ).join(self.ledger().select("file_name"), "file_name", "left_anti")
@@ -147,6 +166,20 @@ class FileLoadLedger:
         firsts.write.mode("overwrite").parquet(f"{self.root}/ledger/run={run}")
         return run
 
+    def withdraw(self, files: DataFrame) -> int:
+        """Take back all files named in ``files`` (file_name); returns the run number.
+
+        The names take effect together when their folder is complete, so a stopped run
+        withdraws nothing. Names that are not loaded are ignored.
+        """
+        run = self._next_run()
+        loaded = self.ledger().join(files, "file_name", "left_semi").select("file_name")
+        loaded.write.parquet(f"{self.root}/withdrawn/run={run}")
+        return run
+
+    def _next_run(self) -> int:
+        return max([r for name in ("ledger", "records", "chosen", "withdrawn") for r in self._runs_any(name)] + [0]) + 1
+
     def _runs_any(self, name: str) -> list[int]:
         path = f"{self.root}/{name}"
         if not self._exists(path):
@@ -176,3 +209,33 @@ def resume_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = FileLoadLedger(spark, work_path(spark, "file-load"))
     ledger.load(catalog_files(spark, data_dir))
     return ledger.loaded_files()
+
+
+def withdraw_newest_delivery(ledger: FileLoadLedger, targets: Mapping[str, str], locations: Mapping[str, str] | None = None) -> DataFrame:
+    """Take back all loaded files of the newest export day and publish the reports as if they had never landed.
+
+    Files count by the day in their name, whenever they landed. Survivors, means and outlier
+    bounds are computed anew, so any genre may change. Output: each genre's figures in the
+    published distribution before and after; NULL where it is absent.
+    """
+    spark, name = ledger.spark, targets["genre_distribution"]
+    before = cut_lineage(table_scan(spark, name))
+    files = ledger.ledger().select("file_name", export_day().alias("day"))
+    ledger.withdraw(files.where(F.col("day") == files.agg(F.max("day")).scalar()))
+    mv.publish_reports(ledger.records(), targets, locations)
+    figures = [c for c in before.columns if c != "genre"]
+    old, new = [
+        df.select("genre", *[F.col(c).alias(f"{c}_{side}") for c in figures])
+        for df, side in ((before, "before"), (table_scan(spark, name), "after"))
+    ]
+    return old.join(new, "genre", "full")
+
+
+def withdraw_last_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files, publish the reports, and withdraw the newest day's files; what this changed per genre."""
+    root = work_path(spark, "withdrawal")
+    ledger, database = FileLoadLedger(spark, f"{root}/files"), work_database(spark, root)
+    ledger.load(catalog_files(spark, data_dir))
+    targets = {name: f"{database}.{name}" for name in mv.REPORT_NAMES}
+    mv.publish_reports(ledger.records(), targets)
+    return withdraw_newest_delivery(ledger, targets)

@@ -158,7 +158,7 @@ def ingest_movie_export(spark: SparkSession, data_dir: str) -> DataFrame:
     as stored in the snapshot.
     """
     root = work_path(spark, "ingest")
-    database = _database(spark, root)
+    database = work_database(spark, root)
     mv.ingest_movies(spark, export_rows(spark, data_dir), f"{root}/snapshot", f"{database}.movie", f"{root}/movie")
     return spark.read.parquet(f"{root}/snapshot")
 
@@ -183,7 +183,8 @@ def partitioned_snapshot_by_year(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _database(spark: SparkSession, root: str) -> str:
+def work_database(spark: SparkSession, root: str) -> str:
+    """Create (if absent) the database of a work folder; returns its name."""
     name = "movies_" + root.rsplit("-", 1)[-1][:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{root}/db'")
     return name
@@ -191,7 +192,7 @@ def _database(spark: SparkSession, root: str) -> str:
 
 def create_base_table(spark: SparkSession, root: str) -> str:
     """Create (if absent) the base movie table in a database under a work folder; returns its name."""
-    table = f"{_database(spark, root)}.movie"
+    table = f"{work_database(spark, root)}.movie"
     ensure_table(spark, table, MOVIE_SCHEMA, f"{root}/movie")
     return table
 

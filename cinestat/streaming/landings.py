@@ -28,19 +28,15 @@ from pyspark.sql.streaming import StreamingQuery
 from cinestat.functions.text import genre_tokens
 from cinestat.operators.clean import dedupe_by_key
 from cinestat.plans import movies as mv
+from cinestat.plans.incremental import RECORD_SCHEMA
 from cinestat.plans.landing import typed_landed_records
-from cinestat.schema import MOVIE_COLUMNS, MOVIE_SCHEMA, SURVIVOR_ORDER
+from cinestat.schema import MOVIE_COLUMNS, SURVIVOR_ORDER
 from cinestat.session import scratch_folder
-from cinestat.sources.landed_files import distinct_landings
+from cinestat.sources.landed_files import distinct_landings, export_day
 
 LANDING_SCHEMA = "file_name string, landed_at timestamp, body string"
 
 
-def export_day(file_name: str = "file_name") -> F.Column:
-    """The export day written in a landed file's name (its yyyyMMdd part)."""
-    return F.to_date(F.regexp_extract(F.col(file_name), r"_([0-9]{8})_", 1), "yyyyMMdd")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,9 +64,6 @@ class LandingStore:
 
 
 LEDGER_SCHEMA = "file_name string, landed_at timestamp, export_day date, status string"
-RECORD_SCHEMA = "file_name string, landed_at timestamp, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in MOVIE_SCHEMA.fields
-)
 
 
 class LandingBatchProcessor:
