@@ -7,9 +7,8 @@ signature is cut into bands, and sets sharing a band become candidates. Candidat
 then scored with their exact Jaccard similarity, so no output depends on a hash.
 
 With ``bands`` bands of ``rows`` hashes, a pair of similarity J becomes a candidate with
-probability 1 - (1 - J**rows)**bands: for the defaults (20 bands of 10) that is above 0.999
-at J = 0.9, 0.90 at J = 0.8, 0.44 at J = 0.7 and about 0.0001 at J = 0.3. All words are signed; long bands keep unrelated
-texts apart that share only common words.
+probability 1 - (1 - J**rows)**bands: for the defaults (20 bands of 6) that is 0.92 at
+J = 0.7, 0.997 at J = 0.8, above 0.9999 at J = 0.9 and 0.015 at J = 0.3. All words are signed.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def near_duplicate_pairs(
     words_col: str = "words",
     threshold: float = 0.7,
     bands: int = 20,
-    rows: int = 10,
+    rows: int = 6,
 ) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose word sets have Jaccard similarity >= threshold.
 

@@ -76,3 +76,11 @@ def test_pairs_of_common_words_are_found_in_small_collections(spark: SparkSessio
     rows = [(i, sorted(set(w))) for i, w in rows]
     found = {(r["id_a"], r["id_b"]) for r in near_duplicate_pairs(spark.createDataFrame(rows, "id long, words array<string>"), threshold=0.9).collect()}
     assert {(2 * i, 2 * i + 1) for i in range(30)} <= found
+
+
+def test_pairs_at_the_threshold_are_found(spark: SparkSession) -> None:
+    # Made-up word sets: each pair shares 14 of 20 words, and nothing with other pairs.
+    rows = [(2 * i + j, [f"{i}-{w}" for w in (*range(14), *range(14 + 3 * j, 17 + 3 * j))]) for i in range(300) for j in (0, 1)]
+    pairs = near_duplicate_pairs(spark.createDataFrame(rows, "id long, words array<string>"), threshold=0.7).collect()
+    assert all(r["id_b"] == r["id_a"] + 1 and r["jaccard"] == 0.7 for r in pairs)
+    assert len(pairs) >= 0.88 * 300
