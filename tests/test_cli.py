@@ -29,3 +29,11 @@ def test_nightly_command(spark, data_root, tmp_path):
     expected = S.genre_distribution(mv.clean_movie_genres(ingest.typed_export(spark, data_dir)))
     got = spark.table("cli_db.genre_distribution")
     assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], rel=1e-9)
+
+
+def test_audited_nightly_command(spark, data_root, tmp_path):
+    export = read_table(spark, f"{data_root}/odd", "movie_rows")
+    export.write.options(header="true", escape='"').csv(str(tmp_path / "export"))
+    command = ["nightly", "--audit", "--export", str(tmp_path / "export" / "*.csv"), "--snapshot", str(tmp_path / "snapshot")]
+    assert main([*command, "--table", "cli_audit.movie", "--reports", "cli_audit"]) == 0
+    assert spark.table("cli_audit.movie").count() == export.count()
