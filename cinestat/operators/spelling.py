@@ -46,6 +46,7 @@ def close_titles(new: DataFrame, known: DataFrame) -> DataFrame:
     asked = asked.where((start + F.col("moved") >= 0) & (start + F.col("moved") + length <= F.length("title")))
     asked = asked.select("title", "most", "size", "number", F.substr("title", start + F.col("moved") + 1, length).alias("part"))
 
-    found = asked.distinct().join(parts, ["size", "number", "part"]).select("title", "most", "known").distinct()
+    # A title has dozens of substrings, which Spark's size estimate leaves out: without the hint it would broadcast them.
+    found = asked.distinct().join(parts.hint("merge"), ["size", "number", "part"]).select("title", "most", "known").distinct()
     near = found.withColumn("distance", F.levenshtein("title", "known")).where("distance BETWEEN 1 AND most")
     return equal.unionByName(near.drop("most"))

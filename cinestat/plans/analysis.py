@@ -214,8 +214,7 @@ def match_titles(new: DataFrame, known: DataFrame) -> DataFrame:
         cut_lineage(df.where("id <> 0").select("id", "title", norm_title("title").alias("key")).where("key <> ''")) for df in (new, known)
     ]
     pairs = close_titles(*[df.select(F.col("key").alias("title")) for df in keyed])
-    closest = pairs.groupBy("title").agg(F.min("distance").alias("distance"))
-    pairs = pairs.join(closest, ["title", "distance"])
+    pairs = top_ranked(pairs, ["title"], F.col("distance"), 1)
     ids = keyed[1].select("id", F.col("key").alias("known"))
     matches = pairs.join(ids, "known").groupBy("title", "distance").agg(F.array_sort(F.collect_list("id")).alias("matches"))
     found = keyed[0].join(matches.withColumnRenamed("title", "key"), "key")

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators.breaks import level_periods
+from cinestat.operators.spelling import close_titles
 from cinestat.plans import analysis, cleaning
 from cinestat.schema import SIGMA_COLUMNS
+from tests.test_plans import executed_plan
 
 
 def plain_outliers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
@@ -123,6 +125,14 @@ def test_title_matches_equal_a_comparison_of_all_pairs(spark):
     assert got == expected and {d for _, d, _ in got.values()} == {0, 1, 2}
 
 
+def test_substrings_of_titles_are_not_broadcast(spark):
+    titles = [f"{i:05d} nights at the lake {i * i:09d}" for i in range(300)]
+    frames = [spark.createDataFrame([(t[:-1] + end,) for t in titles], "title string") for end in "ab"]
+    final, _ = executed_plan(close_titles(*frames))
+    joins = [line for line in final.splitlines() if "Join [" in line and "part#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_new_movies_are_matched(spark, data_root):
     known = {r["id"] for r in cleaning.base_table(spark, f"{data_root}/sf0.01").select("id").collect()}
     for r in analysis.match_new_movies_by_title(spark, f"{data_root}/sf0.01").collect():
