@@ -23,6 +23,8 @@ from cinestat.session import scratch_folder
 from cinestat.streaming.landings import LANDING_SCHEMA, RECORD_SCHEMA
 
 KEPT_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampType()), *MOVIE_SCHEMA.fields])
+# Inside the stateful step times are microseconds since 1970, which no time zone changes.
+PASSED_SCHEMA = T.StructType([T.StructField("moment", T.LongType()), *MOVIE_SCHEMA.fields])
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,31 +32,31 @@ class RepeatFilter(StatefulProcessor):
     """Passes a record on unless an equal one was kept less than ``span`` before."""
 
     def __init__(self, span: timedelta) -> None:
-        self.span = span
+        self.span = span // timedelta(microseconds=1)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.kept = handle.getValueState("kept", "landed_at timestamp")
+        self.kept = handle.getValueState("kept", "moment bigint")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         # Rows of one key differ in their time only.
         values, times = None, set()
         for row in rows:
             values = values or row.asDict()
-            times.add(row["landed_at"])
+            times.add(row["moment"])
         before = last = self.kept.get()[0] if self.kept.exists() else None
         for time in sorted(times):
             if last is None or time - last >= self.span:
                 last = time
-                yield Row(**{c: time if c == "landed_at" else values[c] for c in KEPT_SCHEMA.fieldNames()})
+                yield Row(**{c: time if c == "moment" else values[c] for c in PASSED_SCHEMA.fieldNames()})
         if last != before:
             self.kept.update((last,))
-            self.handle.registerTimer(int((last + self.span).timestamp() * 1000) + 1)
+            self.handle.registerTimer((last + self.span) // 1000 + 1)
 
     def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[Row]:
         # A record kept again since has a later timer of its own.
         last = self.kept.get()[0] if self.kept.exists() else None
-        if last and (last + self.span).timestamp() * 1000 <= expiredTimerInfo.getExpiryTimeInMs():
+        if last is not None and last + self.span <= expiredTimerInfo.getExpiryTimeInMs() * 1000:
             self.kept.clear()
         return iter(())
 
@@ -69,13 +71,16 @@ def distinct_records(records: DataFrame, days: int = 7) -> DataFrame:
     before them, up to a day's disorder.
     """
     content = F.to_json(F.struct(*MOVIE_COLUMNS), {"ignoreNullFields": "false"})
-    keyed = records.withWatermark("landed_at", "1 day").select("landed_at", *MOVIE_COLUMNS, F.sha2(content, 256).alias("content"))
-    return keyed.groupBy("content").transformWithState(
+    keyed = records.withWatermark("landed_at", "1 day").select(
+        "landed_at", F.unix_micros("landed_at").alias("moment"), *MOVIE_COLUMNS, F.sha2(content, 256).alias("content")
+    )
+    passed = keyed.groupBy("content").transformWithState(
         statefulProcessor=RepeatFilter(timedelta(days=days)),
-        outputStructType=KEPT_SCHEMA,
+        outputStructType=PASSED_SCHEMA,
         outputMode="Append",
         timeMode="EventTime",
     )
+    return passed.select(F.timestamp_micros("moment").alias("landed_at"), *MOVIE_COLUMNS)
 
 
 def append_distinct_records(spark: SparkSession, source_dir: str, root: str, table: str) -> StreamingQuery:
